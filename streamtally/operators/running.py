@@ -40,9 +40,17 @@ def running_total(
     within = Window.partitionBy(*keys, blk).orderBy(order).rangeBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    return (
-        with_block.withColumn("_within", F.sum(value).over(within))
-        .join(offsets, on=[*keys, blk], how="inner")
-        .withColumn(out, (F.col("_within") + F.col("_offset")).cast("bigint"))
-        .drop(blk, "_within", "_offset")
-    )
+    summed = with_block.withColumn("_within", F.sum(value).over(within))
+    return null_safe_join(summed, offsets, [*keys, blk]).withColumn(
+        out, (F.col("_within") + F.col("_offset")).cast("bigint")
+    ).drop(blk, "_within", "_offset")
+
+
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join on ``keys`` where null matches null; the key columns appear once."""
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(renamed[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(renamed, on=cond, how="inner").drop(*[f"_r_{k}" for k in keys])

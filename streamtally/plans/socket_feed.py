@@ -19,6 +19,7 @@ from ..operators.counting import count_rows, explode_tokens
 from ..operators.ranking import top_k
 from ..operators.running import running_total
 from ..operators.sketches import approx_distinct, frequent_items
+from ..operators.windows import expand_to_windows
 from ..sources.tables import blocked_words, socket_lines
 
 BATCH_SECONDS = 5
@@ -73,23 +74,6 @@ def dropped_totals(per_batch: DataFrame) -> DataFrame:
     )
 
 
-def expand_to_windows(
-    counts: DataFrame, length: int = WINDOW_SECONDS, slide: int = SLIDE_SECONDS, key: str = "word",
-    value: str = "cnt",
-) -> DataFrame:
-    """Re-aggregate per-slide counts (``batch_end, key, value``) into sliding windows.
-
-    Each slide-long batch belongs to ``length / slide`` windows; summing the batch counts
-    per window gives the window count without touching the raw rows again.
-    """
-    n = length // slide
-    starts = F.array(*[shift(F.col("batch_end"), -slide * (i + 1)) for i in range(n)])
-    expanded = counts.select(F.explode(starts).alias("window_start"), key, value)
-    return expanded.groupBy("window_start", key).agg(F.sum(value).alias(value)).select(
-        "window_start", shift(F.col("window_start"), length).alias("window_end"), key, value
-    )
-
-
 # ---------------------------------------------------------------------------------------
 # Jobs
 # ---------------------------------------------------------------------------------------
@@ -201,7 +185,7 @@ def sliding_word_counts(
 ) -> DataFrame:
     """Every ``slide`` seconds, word counts over the last ``length`` seconds."""
     counts = batch_word_counts(socket_lines(spark, folder), slide)
-    return expand_to_windows(counts, length, slide)
+    return expand_to_windows(counts, length, slide, keys=["word"], values=["cnt"])
 
 
 def sliding_word_rows(
