@@ -16,7 +16,7 @@ def as_instant(ts: Column, ntz: bool = False) -> Column:
     """A ``timestamp`` instant; a ``timestamp_ntz`` value is read as UTC wall time."""
     if not ntz:
         return ts
-    return F.timestamp_micros(F.timestampdiff("MICROSECOND", _EPOCH_NTZ, ts))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, ts))
 
 
 def interval_start(ts: Column, seconds: int) -> Column:

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 Centres = list[list[float]]
 
 
@@ -88,7 +90,7 @@ def best_of_runs(
 
     Returns centres, cost and the seed that produced them.
     """
-    cached = df.select(features).cache()
+    cached = materialize(df.select(features))
     try:
         best: tuple[Centres, float, int] | None = None
         for r in range(runs):
@@ -122,7 +124,7 @@ def lloyd(
     ``max_rounds`` or after a round in which no centre moved more than ``tol``.
     Returns the centres, the sizes of the last round's assignment and the rounds run.
     """
-    cached = df.select(features).cache()
+    cached = materialize(df.select(features))
     try:
         centres = [list(map(float, c)) for c in start]
         sizes: dict[int, int] = {}

@@ -27,11 +27,14 @@ def running_total(
 ) -> DataFrame:
     """``df`` with ``out`` = sum of ``value`` over rows of the same ``keys`` up to ``order``.
 
-    ``order`` is a timestamp column; rows with equal ``order`` share their total.
+    ``order`` is a timestamp column (blocks of ``block_seconds``) or an integer column (blocks
+    of ``block_seconds`` consecutive values); rows with equal ``order`` share their total.
     """
     keys = list(keys)
     blk = "_block"
-    with_block = df.withColumn(blk, F.floor(F.unix_seconds(F.col(order)) / F.lit(block_seconds)))
+    kind = dict(df.dtypes)[order]
+    position = F.unix_seconds(F.col(order)) if kind.startswith("timestamp") else F.col(order)
+    with_block = df.withColumn(blk, F.floor(position / F.lit(block_seconds)))
     block_sums = with_block.groupBy(*keys, blk).agg(F.sum(value).alias("_block_sum"))
     before = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
     offsets = block_sums.select(

@@ -93,6 +93,16 @@ def scoring_point_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return parse_scoring(_scoring(spark, folder)).where(~F.col("ok")).select("line_no", "value")
 
 
+def fit_weight(spark: SparkSession, points: DataFrame, max_steps: int = 170) -> DataFrame:
+    """``iterations, weight`` of the gradient-descent fit on points ``x, y``."""
+    weighted = lr.weighted_points(points)
+    try:
+        last = lr.gradient_descent(weighted, max_steps=max_steps)[-1]
+    finally:
+        weighted.unpersist()
+    return spark.createDataFrame([(last.step, float(last.weight))], "iterations int, weight double")
+
+
 def fitted_trace(spark: SparkSession, folder: str, max_steps: int = 170, with_loss: bool = False) -> list[lr.Step]:
     points = lr.weighted_points(good_training(_training(spark, folder)))
     try:

@@ -17,6 +17,7 @@ from ..functions.formatting import cluster_line
 from ..functions.numbers import is_decimal
 from ..functions.text import clean_fields as clean
 from ..operators import kmeans as km
+from ..session import materialize
 from ..sources.tables import numbered_lines
 
 WIDTH = 8
@@ -69,8 +70,22 @@ def centres_frame(spark: SparkSession, centres: km.Centres) -> DataFrame:
     )
 
 
+def centres_of(spark: SparkSession, vectors: DataFrame, k: int = 2, seed: int = 1) -> DataFrame:
+    """``cluster, center`` of a k-means fit on ``features`` arrays, in lexicographic order."""
+    rows = materialize(vectors.select("features"))
+    try:
+        width = rows.select(F.max(F.size("features")).alias("w")).first()["w"]
+        if width is None:
+            return spark.createDataFrame([], "cluster int, center array<double>")
+        km.check_width(rows, width)
+        centres = km.fit(rows, k=k, max_iter=30, tol=1e-4, seed=seed)[0]
+    finally:
+        rows.unpersist()
+    return spark.createDataFrame([(i, c) for i, c in enumerate(centres)], "cluster int, center array<double>")
+
+
 def fitted_centres(spark: SparkSession, folder: str, k: int = 2, seed: int = 1) -> km.Centres:
-    rows = training_rows(_train(spark, folder)).cache()
+    rows = materialize(training_rows(_train(spark, folder)))
     try:
         return km.fit(rows, k=k, max_iter=30, tol=1e-4, seed=seed)[0]
     finally:
@@ -141,7 +156,7 @@ def kmeans_best_of_runs(spark: SparkSession, folder: str, k: int = 2, runs: int
 
 def kmeans_cost_by_k(spark: SparkSession, folder: str, ks: Sequence[int] = range(2, 9), seed: int = 1) -> DataFrame:
     """Training cost of a k-means fit for each k, to choose k."""
-    rows = training_rows(_train(spark, folder)).cache()
+    rows = materialize(training_rows(_train(spark, folder)))
     try:
         out = [(int(k), float(km.fit(rows, k=k, seed=seed)[1])) for k in ks]
     finally:

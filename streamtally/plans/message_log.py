@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.clicks import REASON_COUNT, REASON_JSON, REASON_MISSING
+from ..functions.clicks import REASON_COUNT, REASON_JSON, REASON_MISSING, parse_click
 from ..functions.text import decode_utf8
 from ..functions.timebox import interval_start
 from ..operators import records as rec
@@ -54,6 +54,20 @@ def batch_messages(log: DataFrame, seconds: int = BATCH_SECONDS) -> DataFrame:
     return count_rows(rec.chat_messages(log, seconds), ["batch_end", "message"])
 
 
+def payload_click_totals(payloads: DataFrame, value: str = "value") -> DataFrame:
+    """``os_type, clicks, records`` over decoded JSON click payloads; bad ones add nothing."""
+    parsed = payloads.select(parse_click(F.col(value)).alias("c")).select("c.*")
+    good = parsed.where(F.col("reason").isNull())
+    return good.groupBy("os_type").agg(
+        F.sum(F.col("click_count").cast("bigint")).alias("clicks"), F.count(F.lit(1)).alias("records")
+    )
+
+
+def message_counts(messages: DataFrame, message: str = "message") -> DataFrame:
+    """``message, cnt``: identical whole messages; a null message is its own group."""
+    return count_rows(messages.select(F.col(message).alias("message")), ["message"])
+
+
 # ---------------------------------------------------------------------------------------
 # Jobs
 # ---------------------------------------------------------------------------------------
