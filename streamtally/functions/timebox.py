@@ -9,14 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
 
 def as_instant(ts: Column, ntz: bool = False) -> Column:
     """A ``timestamp`` instant; a ``timestamp_ntz`` value is read as UTC wall time."""
     if not ntz:
         return ts
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, ts))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, ts))
 
 
 def interval_start(ts: Column, seconds: int) -> Column:

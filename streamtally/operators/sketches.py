@@ -27,8 +27,12 @@ DEFAULT_LG_K = 12
 
 def approx_distinct(col: Column, lg_k: int = DEFAULT_LG_K) -> Column:
     """Estimated number of distinct non-null values of ``col`` in a group (relative error
-    about ``1.04 / sqrt(2^lg_k)``: 1.6 % for the default)."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
+    about ``1.04 / sqrt(2^lg_k)``: 1.6 % for the default).
+
+    The sketch skips empty strings, so every value gets the same one-character prefix first;
+    the prefix keeps distinct values distinct and makes the empty string count.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("#"), col.cast("string")), lg_k))
 
 
 def _local_frequent(threshold: float):
