@@ -21,7 +21,7 @@ Centres = list[list[float]]
 
 def squared_distance(features: Column, centre: Sequence[float]) -> Column:
     """Squared Euclidean distance between an array column and a fixed centre."""
-    terms = [F.pow(features.getItem(i) - F.lit(float(c)), 2) for i, c in enumerate(centre)]
+    terms = [F.pow(F.get(features, i) - F.lit(float(c)), 2) for i, c in enumerate(centre)]
     total = terms[0]
     for t in terms[1:]:
         total = total + t
@@ -109,7 +109,7 @@ def cluster_stats(df: DataFrame, centres: Centres, features: str = "features") -
     assigned = assign(df, centres, features)
     rows = assigned.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("size"),
-        *[F.sum(F.col(features).getItem(i)).alias(f"s{i}") for i in range(width)],
+        *[F.sum(F.get(F.col(features), i)).alias(f"s{i}") for i in range(width)],
     ).collect()
     return {r["cluster"]: (r["size"], [r[f"s{i}"] for i in range(width)]) for r in rows}
 

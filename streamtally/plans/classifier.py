@@ -31,8 +31,8 @@ DEFAULT_WEIGHT = 1.3667
 def parse_training(lines: DataFrame) -> DataFrame:
     """``line_no, value, x, y, reason`` for every training line (``reason`` null when good)."""
     fields = split_fields(F.col("value"), ",")
-    x = parse_decimal(jvm_trim(fields.getItem(0)))
-    y = parse_number(jvm_trim(fields.getItem(1)))
+    x = parse_decimal(jvm_trim(F.get(fields, 0)))
+    y = parse_number(jvm_trim(F.get(fields, 1)))
     reason = (
         F.when(F.col("value") == "", F.lit("blank"))
         .when(F.size(fields) < 2, F.lit("fields"))

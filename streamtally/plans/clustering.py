@@ -45,14 +45,14 @@ def parse_rows(lines: DataFrame, width: int = WIDTH) -> DataFrame:
     return lines.select("line_no", "value", features.alias("features"), reason.alias("reason"))
 
 
-def training_rows(lines: DataFrame) -> DataFrame:
+def training_rows(lines: DataFrame, width: int = WIDTH) -> DataFrame:
     """Good training rows ``line_no, features``."""
-    return parse_rows(drop_headers(lines)).where(F.col("reason").isNull()).select("line_no", "features")
+    return parse_rows(drop_headers(lines), width).where(F.col("reason").isNull()).select("line_no", "features")
 
 
-def scoring_rows(lines: DataFrame) -> DataFrame:
+def scoring_rows(lines: DataFrame, width: int = WIDTH) -> DataFrame:
     """Good scoring rows ``line_no, features`` (no header filter)."""
-    return parse_rows(lines).where(F.col("reason").isNull()).select("line_no", "features")
+    return parse_rows(lines, width).where(F.col("reason").isNull()).select("line_no", "features")
 
 
 def _train(spark: SparkSession, folder: str) -> DataFrame:
