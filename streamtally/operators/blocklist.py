@@ -33,17 +33,17 @@ def words_frame(spark: SparkSession, words: list[str]) -> DataFrame:
 
 def kept(counts: DataFrame, blocklist: DataFrame, word: str = "word") -> DataFrame:
     """Rows of ``counts`` whose word is not on the blocklist."""
-    return counts.join(blocklist.withColumnRenamed("word", word), on=word, how="left_anti")
+    return counts.join(blocklist.withColumnRenamed("word", word), on=word, how="left_anti").select(*counts.columns)
 
 
 def blocked(counts: DataFrame, blocklist: DataFrame, word: str = "word") -> DataFrame:
     """Rows of ``counts`` whose word is on the blocklist."""
-    return counts.join(blocklist.withColumnRenamed("word", word), on=word, how="left_semi")
+    return counts.join(blocklist.withColumnRenamed("word", word), on=word, how="left_semi").select(*counts.columns)
 
 
 def flag_blocked(tokens: DataFrame, blocklist: DataFrame, word: str = "word") -> DataFrame:
     """``tokens`` with a boolean ``is_blocked`` column, via a left join to the blocklist."""
     marks = blocklist.select(F.col("word").alias(word), F.lit(True).alias("is_blocked"))
-    return tokens.join(marks, on=word, how="left").withColumn(
-        "is_blocked", F.coalesce(F.col("is_blocked"), F.lit(False))
+    return tokens.join(marks, on=word, how="left").select(
+        *tokens.columns, F.coalesce(F.col("is_blocked"), F.lit(False)).alias("is_blocked")
     )
