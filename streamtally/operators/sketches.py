@@ -16,7 +16,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,18 +37,21 @@ def approx_distinct(col: Column, lg_k: int = DEFAULT_LG_K) -> Column:
 
 
 def _local_frequent(threshold: float):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
+    """Per input partition: the words making up at least ``threshold`` of its tokens."""
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        partials = []
         total = 0
         for batch in batches:
-            words = batch["word"]
+            words = batch.column(0)
             total += len(words)
-            vc = words.value_counts(dropna=True)
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or total == 0:
+            vc = pc.value_counts(words)
+            partials.append(pa.table({"word": vc.field("values"), "n": vc.field("counts")}))
+        if not partials or total == 0:
             return
-        keep = counts[counts >= threshold * total]
-        yield pd.DataFrame({"word": keep.index.astype(object), "local": keep.values.astype("int64")})
+        counts = pa.concat_tables(partials).group_by("word").aggregate([("n", "sum")])
+        keep = counts.filter(pc.greater_equal(counts["n_sum"], threshold * total))
+        yield from keep.select(["word", "n_sum"]).rename_columns(["word", "local"]).to_batches()
 
     return summarise
 
@@ -63,7 +67,7 @@ def frequent_items(tokens: DataFrame, phi: float, eps: float, word: str = "word"
         raise ValueError("need 0 <= eps < phi <= 1")
     words = tokens.select(F.col(word).alias("word")).where(F.col("word").isNotNull())
     candidates = (
-        words.mapInPandas(_local_frequent(phi), "word string, local long")
+        words.mapInArrow(_local_frequent(phi), "word string, local long")
         .select("word")
         .distinct()
     )

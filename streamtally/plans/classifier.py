@@ -17,7 +17,8 @@ from ..functions.numbers import is_finite, parse_decimal, parse_number
 from ..functions.text import jvm_trim
 from ..functions.tokens import split_fields
 from ..operators import logistic as lr
-from ..sources.tables import numbered_lines
+from ..session import model_path, path_exists
+from ..sources.tables import numbered_lines, table_path
 
 # Weight used by ``label_with_weight`` when none is given.
 DEFAULT_WEIGHT = 1.3667
@@ -111,11 +112,27 @@ def fitted_trace(spark: SparkSession, folder: str, max_steps: int = 170, with_lo
         points.unpersist()
 
 
+def fitted_weight(spark: SparkSession, folder: str, max_steps: int = 170) -> tuple[int, float]:
+    """Steps and weight of the fit on ``folder``'s training file.
+
+    The fit is saved as a small table beside the shared checkpoint folder; a later job on the
+    same, unchanged training file reads it instead of fitting again.
+    """
+    path = model_path(spark, "logistic", [table_path(folder, "train_points")], f"steps={max_steps}")
+    if path and path_exists(spark, path):
+        row = spark.read.parquet(path).first()
+        return int(row["iterations"]), float(row["weight"])
+    last = fitted_trace(spark, folder, max_steps)[-1]
+    if path:
+        spark.createDataFrame([(last.step, float(last.weight))], WEIGHT_SCHEMA).coalesce(1).write.mode(
+            "overwrite").parquet(path)
+    return last.step, float(last.weight)
+
+
 def logistic_weight_fit(spark: SparkSession, folder: str, max_steps: int = 170) -> DataFrame:
     """Full-batch gradient descent on the good training lines: steps taken and final weight."""
-    trace = fitted_trace(spark, folder, max_steps)
-    last = trace[-1]
-    return spark.createDataFrame([(last.step, float(last.weight))], "iterations int, weight double")
+    steps, weight = fitted_weight(spark, folder, max_steps)
+    return spark.createDataFrame([(steps, weight)], WEIGHT_SCHEMA)
 
 
 def logistic_training_trace(spark: SparkSession, folder: str, max_steps: int = 170) -> DataFrame:
@@ -148,7 +165,7 @@ def score(points: DataFrame, weight: float) -> DataFrame:
 
 def logistic_scored_points(spark: SparkSession, folder: str, max_steps: int = 170) -> DataFrame:
     """Scoring lines labelled with the weight fitted on the training file."""
-    weight = fitted_trace(spark, folder, max_steps)[-1].weight
+    _, weight = fitted_weight(spark, folder, max_steps)
     return score(good_scoring(_scoring(spark, folder)), weight)
 
 

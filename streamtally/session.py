@@ -31,3 +31,45 @@ def materialize(df: DataFrame) -> DataFrame:
     cached = df.cache()
     cached.count()
     return cached
+
+
+def input_fingerprint(spark: SparkSession, path: str) -> str:
+    """A short digest of the files under ``path`` (names, sizes, modification times)."""
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(conf)
+    digest = hashlib.sha256()
+    files = fs.listFiles(root, True)
+    entries = []
+    while files.hasNext():
+        st = files.next()
+        entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    for e in sorted(entries):
+        digest.update(e.encode("utf-8"))
+    return digest.hexdigest()[:16]
+
+
+def model_path(spark: SparkSession, kind: str, inputs: list[str], params: str) -> str | None:
+    """Where a fitted model of ``kind`` for ``inputs`` and ``params`` is stored, if anywhere.
+
+    Models are small tables kept under the shared checkpoint folder, keyed by a fingerprint of
+    their inputs, so a scoring job reuses the model its fitting job saved.
+    """
+    root = checkpoint_dir(spark)
+    if not root:
+        return None
+    import hashlib
+
+    key = hashlib.sha256(("|".join(input_fingerprint(spark, p) for p in inputs) + params).encode()).hexdigest()[:16]
+    return f"{root.rstrip('/')}/models/{kind}-{key}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked through the cluster's file system."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(conf).exists(hpath)
