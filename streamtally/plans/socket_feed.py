@@ -225,6 +225,20 @@ def sql_word_counts(spark: SparkSession, folder: str, seconds: int = BATCH_SECON
     return spark.sql(BATCHED_WORD_COUNT_STATEMENT)
 
 
+def batch_sql_query(
+    spark: SparkSession, folder: str, statement: str = BATCHED_WORD_COUNT_STATEMENT, seconds: int = BATCH_SECONDS
+) -> DataFrame:
+    """Run a user-given SQL ``statement`` over the batches of words in the view ``records``.
+
+    The view has columns ``batch_end`` and ``word`` (one row per token). A statement that keeps
+    ``batch_end`` among its grouping keys is evaluated per batch, for all batches in one job;
+    the streaming driver instead runs a per-batch statement on each micro-batch.
+    """
+    tokens = explode_tokens(with_batch(socket_lines(spark, folder), seconds), keep=["batch_end"])
+    tokens.createOrReplaceTempView("records")
+    return spark.sql(statement)
+
+
 def blocklist_kept_counts(spark: SparkSession, folder: str, seconds: int = BLOCKLIST_BATCH_SECONDS) -> DataFrame:
     """Per 10-second batch, counts of the words not on the blocklist."""
     blocklist = bl.blocklist_set(blocked_words(spark, folder))
