@@ -19,18 +19,21 @@ CLICK_TOPIC = "app.clicks"
 CHAT_TOPIC = "chat.messages"
 
 
-def distinct_records(log: DataFrame) -> DataFrame:
-    """One row per ``(topic, partition, offset)``.
+def distinct_records(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per ``(topic, partition, offset)``, keeping ``columns`` (all by default).
 
-    ``dropDuplicates`` becomes a partial aggregate on the record key before the shuffle, so
-    copies in the same input split collapse before they are exchanged.
+    Redelivered copies of a record are identical rows, so de-duplicating whole rows gives one
+    row per record. Whole-row ``distinct`` plans as a hash aggregate with a partial step
+    before the shuffle (copies in one input split collapse before they are exchanged), where
+    keeping the first payload per key would need a sort-based aggregate over binary values.
     """
-    return log.dropDuplicates(RECORD_KEY)
+    keep = [c for c in (columns or log.columns) if c not in RECORD_KEY]
+    return log.select(*RECORD_KEY, *keep).distinct()
 
 
-def topic_records(log: DataFrame, topic: str) -> DataFrame:
+def topic_records(log: DataFrame, topic: str, columns: list[str] | None = None) -> DataFrame:
     """Distinct records of one topic. The topic filter is pushed to the scan."""
-    return distinct_records(log.where(F.col("topic") == topic))
+    return distinct_records(log.where(F.col("topic") == topic), columns)
 
 
 def decoded(records: DataFrame, batch_seconds: int = 5) -> DataFrame:
@@ -46,33 +49,36 @@ def decoded(records: DataFrame, batch_seconds: int = 5) -> DataFrame:
     )
 
 
-def parsed_clicks(log: DataFrame, batch_seconds: int = 5) -> DataFrame:
+def parsed_clicks(log: DataFrame, batch_seconds: int = 5, keep_text: bool = True) -> DataFrame:
     """Every distinct click record, parsed.
 
-    Columns: ``partition, offset, timestamp, batch_end, key, value`` (decoded text),
-    ``os_type, click_count, reason`` (``reason`` null for a good record).
+    Columns: ``partition, offset, timestamp, batch_end, key``, ``value`` (decoded text, only
+    with ``keep_text``), ``os_type, click_count, reason`` (``reason`` null for a good record).
+
+    Payloads are parsed before copies are removed. Copies parse alike, so the result is the
+    same, and without ``keep_text`` the shuffle that removes copies carries the parsed fields
+    instead of the (up to several KB) payloads.
     """
-    clicks = topic_records(log, CLICK_TOPIC)
     text = decode_utf8(F.col("value"))
-    return clicks.select(
-        "partition",
-        "offset",
-        "timestamp",
-        interval_end(F.col("timestamp"), batch_seconds).alias("batch_end"),
-        "key",
-        text.alias("value"),
-        parse_click(text).alias("click"),
-    ).select("*", "click.*").drop("click")
+    click = parse_click(text)
+    clicks = log.where(F.col("topic") == CLICK_TOPIC).select(
+        "partition", "offset", "timestamp", "key",
+        *([text.alias("value")] if keep_text else []),
+        click.getField("os_type").alias("os_type"),
+        click.getField("click_count").alias("click_count"),
+        click.getField("reason").alias("reason"),
+    ).distinct()
+    return clicks.withColumn("batch_end", interval_end(F.col("timestamp"), batch_seconds))
 
 
 def good_clicks(log: DataFrame, batch_seconds: int = 5) -> DataFrame:
     """Click records that give an operating system and a 32-bit click count."""
-    return parsed_clicks(log, batch_seconds).where(F.col("reason").isNull())
+    return parsed_clicks(log, batch_seconds, keep_text=False).where(F.col("reason").isNull())
 
 
 def chat_messages(log: DataFrame, batch_seconds: int = 5) -> DataFrame:
     """Distinct chat records with ``message`` decoded and ``batch_end``; the key is dropped."""
-    chat = topic_records(log, CHAT_TOPIC)
+    chat = topic_records(log, CHAT_TOPIC, ["value", "timestamp"])
     return chat.select(
         "timestamp",
         interval_end(F.col("timestamp"), batch_seconds).alias("batch_end"),

@@ -88,7 +88,7 @@ def clicks_by_os_total(spark: SparkSession, folder: str) -> DataFrame:
 
 def click_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Every click record parsed, with ``ok`` false for the ones that fail."""
-    parsed = rec.parsed_clicks(topic_records(spark, folder))
+    parsed = rec.parsed_clicks(topic_records(spark, folder), keep_text=False)
     return parsed.select(
         "partition", "offset", "os_type", "click_count", F.col("reason").isNull().alias("ok")
     )
@@ -101,7 +101,7 @@ def click_payload_quarantine(spark: SparkSession, folder: str, seconds: int = BA
 
 def click_errors_per_batch(spark: SparkSession, folder: str, seconds: int = BATCH_SECONDS) -> DataFrame:
     """Per batch: click records, good ones and bad ones by reason."""
-    parsed = rec.parsed_clicks(topic_records(spark, folder), seconds)
+    parsed = rec.parsed_clicks(topic_records(spark, folder), seconds, keep_text=False)
     reason = F.col("reason")
     return parsed.groupBy("batch_end").agg(
         F.count(F.lit(1)).alias("records"),
@@ -163,7 +163,7 @@ def message_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def records_per_key(spark: SparkSession, folder: str) -> DataFrame:
     """Records per topic and device key; a null key is its own group."""
-    records = rec.distinct_records(topic_records(spark, folder))
+    records = rec.distinct_records(topic_records(spark, folder), ["key"])
     return records.groupBy("topic", decode_utf8(F.col("key")).alias("key_text")).agg(
         F.count(F.lit(1)).alias("records")
     )
@@ -174,7 +174,7 @@ def redelivery_report(spark: SparkSession, folder: str) -> DataFrame:
     is earlier than that of the record at the next-lower offset."""
     log = topic_records(spark, folder)
     rows = log.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("rows"))
-    records = rec.distinct_records(log.select("topic", "partition", "offset", "timestamp"))
+    records = rec.distinct_records(log, ["timestamp"])
     ordered = with_previous(records, ["topic", "partition"], "offset", "timestamp", "prev_ts")
     per_part = ordered.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("records"),
@@ -200,10 +200,14 @@ def decoded_messages(spark: SparkSession, folder: str, seconds: int = BATCH_SECO
 
 
 def approx_devices_per_os(spark: SparkSession, folder: str, lg_k: int = 12) -> DataFrame:
-    """Per operating system: estimated distinct devices among good clicks, and good records."""
+    """Per operating system: estimated distinct devices among good clicks, and good records.
+
+    A device is a distinct non-null key; keys are compared as raw bytes (hex-encoded for the
+    sketch), so two invalid keys that decode to the same text stay two devices.
+    """
     good = rec.good_clicks(topic_records(spark, folder))
     return good.groupBy("os_type").agg(
-        approx_distinct(decode_utf8(F.col("key")), lg_k).cast("bigint").alias("approx_devices"),
+        approx_distinct(F.hex(F.col("key")), lg_k).cast("bigint").alias("approx_devices"),
         F.count(F.lit(1)).alias("exact_records"),
     )
 
