@@ -13,3 +13,23 @@ The package is organised by role:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Send this package's functions to Python workers by value.
+
+    Functions run inside tasks (Arrow partial sums, frequent-item summaries, streaming state
+    functions) are pickled with the job. Pickling them by value means executors do not need the
+    package installed or on their path.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    try:
+        cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    except ValueError:
+        pass
+
+
+_ship_by_value()

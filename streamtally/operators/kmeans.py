@@ -11,10 +11,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
+from .partials import partition_sums
 
 Centres = list[list[float]]
 
@@ -114,6 +116,24 @@ def cluster_stats(df: DataFrame, centres: Centres, features: str = "features") -
     return {r["cluster"]: (r["size"], [r[f"s{i}"] for i in range(width)]) for r in rows}
 
 
+def _round_sums(centres: Centres):
+    c = np.asarray(centres, dtype=float)
+    k, d = c.shape
+
+    def sums(a: dict[str, np.ndarray]) -> np.ndarray:
+        x = a["features"]
+        d2 = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
+        nearest_idx = np.argmin(d2, axis=1)
+        out = np.zeros(k * (d + 1))
+        counts = np.bincount(nearest_idx, minlength=k)
+        out[:k] = counts
+        for j in range(d):
+            out[k + j * k: k + (j + 1) * k] = np.bincount(nearest_idx, weights=x[:, j], minlength=k)
+        return out
+
+    return sums, k, d
+
+
 def lloyd(
     df: DataFrame, start: Centres, max_rounds: int = 30, tol: float = 1e-4, features: str = "features"
 ) -> tuple[Centres, dict[int, int], int]:
@@ -121,23 +141,25 @@ def lloyd(
 
     Each round assigns every row to its nearest centre (ties to the lowest index) and moves
     each centre to the mean of its rows; a centre without rows stays. Stops after
-    ``max_rounds`` or after a round in which no centre moved more than ``tol``.
+    ``max_rounds`` or after a round in which no centre moved more than ``tol``. A round is one
+    single-stage job over the cached rows (``operators.partials``).
     Returns the centres, the sizes of the last round's assignment and the rounds run.
     """
-    cached = materialize(df.select(features))
+    cached = materialize(df.select(F.col(features).alias("features")))
     try:
         centres = [list(map(float, c)) for c in start]
         sizes: dict[int, int] = {}
         rounds = 0
         for rounds in range(1, max_rounds + 1):
-            stats = cluster_stats(cached, centres, features)
-            sizes = {i: stats.get(i, (0, []))[0] for i in range(len(centres))}
+            fn, k, d = _round_sums(centres)
+            total = partition_sums(cached, ["features"], fn, k * (d + 1))
+            counts = total[:k]
+            sizes = {i: int(counts[i]) for i in range(k)}
             moved = 0.0
             new = []
             for i, c in enumerate(centres):
-                size, sums = stats.get(i, (0, []))
-                if size:
-                    m = [s / size for s in sums]
+                if counts[i]:
+                    m = [float(total[k + j * k + i] / counts[i]) for j in range(d)]
                     moved = max(moved, math.dist(m, c))
                     new.append(m)
                 else:

@@ -15,10 +15,12 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
+from .partials import partition_sums
 
 
 @dataclass(frozen=True)
@@ -57,20 +59,25 @@ def _softplus(z: Column) -> Column:
 
 
 def _moments(points: DataFrame, w: float) -> tuple[float, float, float, int]:
-    """Mean gradient, mean log-loss and mean curvature at ``w``, and the number of points."""
-    z = F.lit(w) * F.col("x")
-    p = _sigmoid(z)
-    n = F.col("n")
-    row = points.agg(
-        F.sum(n * (p - F.col("y")) * F.col("x")).alias("g"),
-        F.sum(n * (_softplus(z) - F.col("y") * z)).alias("l"),
-        F.sum(n * p * (F.lit(1.0) - p) * F.col("x") * F.col("x")).alias("h"),
-        F.sum(n).alias("n"),
-    ).first()
-    total = int(row["n"] or 0)
+    """Mean gradient, mean log-loss and mean curvature at ``w``, and the number of points.
+
+    One single-stage job: every task sums its cached partition with NumPy.
+    """
+
+    def sums(a: dict[str, np.ndarray]) -> np.ndarray:
+        x, y, n = a["x"], a["y"], a["n"]
+        z = w * x
+        with np.errstate(over="ignore"):
+            p = 1.0 / (1.0 + np.exp(-z))
+        softplus = np.maximum(z, 0.0) + np.log1p(np.exp(-np.abs(z)))
+        return np.array([
+            np.sum(n * (p - y) * x), np.sum(n * (softplus - y * z)), np.sum(n * p * (1.0 - p) * x * x), np.sum(n),
+        ])
+
+    g, loss, h, total = partition_sums(points, ["x", "y", "n"], sums, 4)
     if total == 0:
         raise ValueError("no training points")
-    return row["g"] / total, row["l"] / total, row["h"] / total, total
+    return g / total, loss / total, h / total, int(total)
 
 
 def gradient_descent(
