@@ -34,12 +34,28 @@ MINUTE = 60
 # ---------------------------------------------------------------------------------------
 
 
+def _good(col):
+    """``col`` for a good click record, null for a quarantined one."""
+    return F.when(F.col("reason").isNull(), col)
+
+
+def good_click_sums(parsed: DataFrame, keys: list) -> DataFrame:
+    """``*keys, clicks, records`` over good records of parsed clicks.
+
+    Bad records are excluded inside the aggregate rather than by a filter: a filter on the
+    parse result would be pushed below the projection and parse every payload a second time.
+    Groups without a good record are dropped afterwards.
+    """
+    sums = parsed.groupBy(*keys).agg(
+        F.sum(_good(F.col("click_count").cast("bigint"))).alias("clicks"),
+        F.count(_good(F.lit(1))).alias("records"),
+    )
+    return sums.where(F.col("records") > 0)
+
+
 def batch_clicks(log: DataFrame, seconds: int = BATCH_SECONDS) -> DataFrame:
     """``batch_end, os_type, clicks, records`` over good click records."""
-    good = rec.good_clicks(log, seconds)
-    return good.groupBy("batch_end", "os_type").agg(
-        F.sum(F.col("click_count").cast("bigint")).alias("clicks"), F.count(F.lit(1)).alias("records")
-    )
+    return good_click_sums(rec.parsed_clicks(log, seconds, keep_text=False), ["batch_end", "os_type"])
 
 
 def quarantined_clicks(log: DataFrame, seconds: int = BATCH_SECONDS) -> DataFrame:
@@ -80,10 +96,7 @@ def clicks_by_os(spark: SparkSession, folder: str, seconds: int = BATCH_SECONDS)
 
 def clicks_by_os_total(spark: SparkSession, folder: str) -> DataFrame:
     """Sum of good click counts and number of good records per operating system."""
-    good = rec.good_clicks(topic_records(spark, folder))
-    return good.groupBy("os_type").agg(
-        F.sum(F.col("click_count").cast("bigint")).alias("clicks"), F.count(F.lit(1)).alias("records")
-    )
+    return good_click_sums(rec.parsed_clicks(topic_records(spark, folder), keep_text=False), ["os_type"])
 
 
 def click_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,11 +135,12 @@ def clicks_by_os_sliding(
 
 def clicks_per_device_minute(spark: SparkSession, folder: str, seconds: int = MINUTE) -> DataFrame:
     """Good clicks and records per device key per one-minute window of record time."""
-    good = rec.good_clicks(topic_records(spark, folder))
-    return good.groupBy(
+    parsed = rec.parsed_clicks(topic_records(spark, folder), keep_text=False).select(
         interval_start(F.col("timestamp"), seconds).alias("window_start"),
         decode_utf8(F.col("key")).alias("device"),
-    ).agg(F.sum(F.col("click_count").cast("bigint")).alias("clicks"), F.count(F.lit(1)).alias("records"))
+        "click_count", "reason",
+    )
+    return good_click_sums(parsed, ["window_start", "device"])
 
 
 def running_clicks_by_os(spark: SparkSession, folder: str, seconds: int = BATCH_SECONDS) -> DataFrame:
@@ -205,11 +219,12 @@ def approx_devices_per_os(spark: SparkSession, folder: str, lg_k: int = 12) -> D
     A device is a distinct non-null key; keys are compared as raw bytes (hex-encoded for the
     sketch), so two invalid keys that decode to the same text stay two devices.
     """
-    good = rec.good_clicks(topic_records(spark, folder))
-    return good.groupBy("os_type").agg(
-        approx_distinct(F.hex(F.col("key")), lg_k).cast("bigint").alias("approx_devices"),
-        F.count(F.lit(1)).alias("exact_records"),
+    parsed = rec.parsed_clicks(topic_records(spark, folder), keep_text=False)
+    sums = parsed.groupBy("os_type").agg(
+        approx_distinct(_good(F.hex(F.col("key"))), lg_k).cast("bigint").alias("approx_devices"),
+        F.count(_good(F.lit(1))).alias("exact_records"),
     )
+    return sums.where(F.col("exact_records") > 0)
 
 
 # ---------------------------------------------------------------------------------------
