@@ -176,3 +176,20 @@ def label_with_weight(spark: SparkSession, folder: str, weight: float = DEFAULT_
 
 
 WEIGHT_SCHEMA = T.StructType([T.StructField("iterations", T.IntegerType()), T.StructField("weight", T.DoubleType())])
+
+
+def write_outputs(spark: SparkSession, folder: str, out: str, max_steps: int = 170) -> None:
+    """Fit, score and write everything a run produces under ``out``.
+
+    ``model`` (steps and weight), ``training_quarantine`` and ``scoring_quarantine`` (tables of
+    unusable lines with their reason), and ``predictions`` (one ``[x]--label`` text line per
+    scored line, in line order).
+    """
+    steps, weight = fitted_weight(spark, folder, max_steps)
+    spark.createDataFrame([(steps, weight)], WEIGHT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{out}/model")
+    training_point_quarantine(spark, folder).write.mode("overwrite").parquet(f"{out}/training_quarantine")
+    scoring_point_quarantine(spark, folder).withColumn("reason", F.lit("number")).write.mode("overwrite").parquet(
+        f"{out}/scoring_quarantine")
+    scored = score(good_scoring(_scoring(spark, folder)), weight)
+    scored.repartitionByRange("line_no").sortWithinPartitions("line_no").select("line").write.mode(
+        "overwrite").text(f"{out}/predictions")

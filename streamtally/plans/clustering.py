@@ -92,6 +92,8 @@ def fitted_centres(spark: SparkSession, folder: str, k: int = 2, seed: int = 1)
         return [list(r["center"]) for r in spark.read.parquet(path).orderBy("cluster").collect()]
     rows = materialize(training_rows(_train(spark, folder)))
     try:
+        if rows.isEmpty():
+            raise ValueError("the training file has no good rows")
         centres = km.fit(rows, k=k, max_iter=30, tol=1e-4, seed=seed)[0]
     finally:
         rows.unpersist()
@@ -191,3 +193,18 @@ def assign_to_centres(spark: SparkSession, folder: str, centres: km.Centres | No
     centres = [list(map(float, c)) for c in (centres or SAMPLE_CENTRES)]
     rows = km.assign(scoring_rows(_score(spark, folder)), centres)
     return rows.select("line_no", F.col("cluster").cast("int").alias("cluster"), F.sqrt("d2").alias("distance"))
+
+
+def write_outputs(spark: SparkSession, folder: str, out: str, k: int = 2, seed: int = 1) -> None:
+    """Fit, assign and write everything a run produces under ``out``.
+
+    ``centres`` (the small centres table), ``quarantine`` (bad lines of both files with their
+    reason) and ``assignments`` (one ``The data [...] belongs to cluster k`` line per good
+    scoring row, in line order).
+    """
+    centres = fitted_centres(spark, folder, k, seed)
+    centres_frame(spark, centres).coalesce(1).write.mode("overwrite").parquet(f"{out}/centres")
+    spend_row_quarantine(spark, folder).write.mode("overwrite").parquet(f"{out}/quarantine")
+    rows = assigned_rows(scoring_rows(_score(spark, folder)), centres)
+    rows.repartitionByRange("line_no").sortWithinPartitions("line_no").select("line").write.mode(
+        "overwrite").text(f"{out}/assignments")

@@ -132,3 +132,26 @@ def test_fixed_start_is_repeatable(spark, data_root):
     a = clustering.kmeans_fixed_start(spark, folder).orderBy("cluster").collect()
     b = clustering.kmeans_fixed_start(spark, folder).orderBy("cluster").collect()
     assert a == b and a[0].rounds <= 30 and sum(r.size for r in a) == clustering.spend_vectors(spark, folder).count()
+
+
+def test_written_outputs(spark, f6_folder, scratch_dir):
+    out = f"{scratch_dir}/classifier"
+    classifier.write_outputs(spark, f6_folder, out)
+    lines = [r.value for r in spark.read.text(f"{out}/predictions").collect()]
+    assert lines == ["[-2.0]--0.0", "[0.0]--0.0", "[1.5]--1.0", "[3.0]--1.0", "[NaN]--0.0", "[-Infinity]--0.0"]
+    assert spark.read.parquet(f"{out}/scoring_quarantine").count() == 3
+    assert spark.read.parquet(f"{out}/model").count() == 1
+
+    folder = f"{scratch_dir}/spend"
+    train = ["Channel,Region,A,B,C,D,E,F"] + [",".join(str(v + g * 100) for v in range(8)) for g in (0, 0, 1, 1)]
+    score = ["1,1,1,1,1,1,1,1", "99,99,99,99,99,99,99,99", "1,2", "abc"]
+    write_table(spark, folder, "spend_train", [(i + 1, v) for i, v in enumerate(train)], NUMBERED_LINES_SCHEMA)
+    write_table(spark, folder, "spend_score", [(i + 1, v) for i, v in enumerate(score)], NUMBERED_LINES_SCHEMA)
+    out = f"{scratch_dir}/clusters"
+    clustering.write_outputs(spark, folder, out)
+    assert [r.center for r in spark.read.parquet(f"{out}/centres").orderBy("cluster").collect()] == [
+        [float(v) for v in range(8)], [float(v + 100) for v in range(8)]]
+    assert [r.value for r in spark.read.text(f"{out}/assignments").collect()] == [
+        "The data [1.0,1.0,1.0,1.0,1.0,1.0,1.0,1.0] belongs to cluster 0",
+        "The data [99.0,99.0,99.0,99.0,99.0,99.0,99.0,99.0] belongs to cluster 1"]
+    assert {(r.line_no, r.reason) for r in spark.read.parquet(f"{out}/quarantine").collect()} == {(3, "width"), (4, "number")}
