@@ -45,10 +45,3 @@ def word_counts(
     """Occurrences of each token per ``keys`` (column names): columns ``*keys, word, cnt``."""
     tokens = explode_tokens(lines, line, delimiter, keep=list(keys))
     return count_rows(tokens, [*keys, "word"])
-
-
-def sum_by(df: DataFrame, keys: Sequence[str | Column], value: str, name: str) -> DataFrame:
-    """64-bit sum of ``value`` per ``keys``, with the number of rows as ``records``."""
-    return df.groupBy(*keys).agg(
-        F.sum(F.col(value).cast("bigint")).alias(name), F.count(F.lit(1)).alias("records")
-    )
