@@ -17,7 +17,7 @@ from ..functions.numbers import is_finite, parse_decimal, parse_number
 from ..functions.text import jvm_trim
 from ..functions.tokens import split_fields
 from ..operators import logistic as lr
-from ..session import model_path, path_exists
+from ..session import model_path, path_exists, save_once
 from ..sources.tables import numbered_lines, table_path
 
 # Weight used by ``label_with_weight`` when none is given.
@@ -124,8 +124,7 @@ def fitted_weight(spark: SparkSession, folder: str, max_steps: int = 170) -> tup
         return int(row["iterations"]), float(row["weight"])
     last = fitted_trace(spark, folder, max_steps)[-1]
     if path:
-        spark.createDataFrame([(last.step, float(last.weight))], WEIGHT_SCHEMA).coalesce(1).write.mode(
-            "overwrite").parquet(path)
+        save_once(spark.createDataFrame([(last.step, float(last.weight))], WEIGHT_SCHEMA), path)
     return last.step, float(last.weight)
 
 
@@ -186,10 +185,10 @@ def write_outputs(spark: SparkSession, folder: str, out: str, max_steps: int = 1
     scored line, in line order).
     """
     steps, weight = fitted_weight(spark, folder, max_steps)
-    spark.createDataFrame([(steps, weight)], WEIGHT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{out}/model")
-    training_point_quarantine(spark, folder).write.mode("overwrite").parquet(f"{out}/training_quarantine")
-    scoring_point_quarantine(spark, folder).withColumn("reason", F.lit("number")).write.mode("overwrite").parquet(
+    spark.createDataFrame([(steps, weight)], WEIGHT_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(f"{out}/model")
+    training_point_quarantine(spark, folder).write.mode("errorifexists").parquet(f"{out}/training_quarantine")
+    scoring_point_quarantine(spark, folder).withColumn("reason", F.lit("number")).write.mode("errorifexists").parquet(
         f"{out}/scoring_quarantine")
     scored = score(good_scoring(_scoring(spark, folder)), weight)
     scored.repartitionByRange("line_no").sortWithinPartitions("line_no").select("line").write.mode(
-        "overwrite").text(f"{out}/predictions")
+        "errorifexists").text(f"{out}/predictions")

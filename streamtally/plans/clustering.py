@@ -17,7 +17,7 @@ from ..functions.formatting import cluster_line
 from ..functions.numbers import is_decimal
 from ..functions.text import clean_fields as clean
 from ..operators import kmeans as km
-from ..session import materialize, model_path, path_exists
+from ..session import materialize, model_path, path_exists, save_once
 from ..sources.tables import numbered_lines, table_path
 
 WIDTH = 8
@@ -98,7 +98,7 @@ def fitted_centres(spark: SparkSession, folder: str, k: int = 2, seed: int = 1)
     finally:
         rows.unpersist()
     if path:
-        centres_frame(spark, centres).coalesce(1).write.mode("overwrite").parquet(path)
+        save_once(centres_frame(spark, centres), path)
     return centres
 
 
@@ -203,8 +203,8 @@ def write_outputs(spark: SparkSession, folder: str, out: str, k: int = 2, seed:
     scoring row, in line order).
     """
     centres = fitted_centres(spark, folder, k, seed)
-    centres_frame(spark, centres).coalesce(1).write.mode("overwrite").parquet(f"{out}/centres")
-    spend_row_quarantine(spark, folder).write.mode("overwrite").parquet(f"{out}/quarantine")
+    centres_frame(spark, centres).coalesce(1).write.mode("errorifexists").parquet(f"{out}/centres")
+    spend_row_quarantine(spark, folder).write.mode("errorifexists").parquet(f"{out}/quarantine")
     rows = assigned_rows(scoring_rows(_score(spark, folder)), centres)
     rows.repartitionByRange("line_no").sortWithinPartitions("line_no").select("line").write.mode(
-        "overwrite").text(f"{out}/assignments")
+        "errorifexists").text(f"{out}/assignments")

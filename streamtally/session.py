@@ -73,3 +73,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(conf).exists(hpath)
+
+
+def save_once(df: DataFrame, path: str) -> None:
+    """Write a small table to ``path`` unless something is already there; never replaces."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        df.coalesce(1).write.mode("errorifexists").parquet(path)
+    except AnalysisException:
+        if not path_exists(df.sparkSession, path):
+            raise

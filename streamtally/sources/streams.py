@@ -86,7 +86,7 @@ def resolve_since(spark: SparkSession, checkpoint: str, since: dt.datetime | Non
     chosen = since or dt.datetime.now(dt.timezone.utc)
     if chosen.tzinfo is None:
         raise ValueError("since must carry a time zone")
-    spark.createDataFrame([(chosen.isoformat(),)], "value string").coalesce(1).write.mode("overwrite").text(marker)
+    spark.createDataFrame([(chosen.isoformat(),)], "value string").coalesce(1).write.mode("errorifexists").text(marker)
     return chosen
 
 
