@@ -22,20 +22,26 @@ def with_previous(
     value: str,
     out: str,
     bucket_width: int = 1_000_000,
+    bucket_source: DataFrame | None = None,
 ) -> DataFrame:
     """``df`` with ``out`` = ``value`` of the row with the next-lower ``position`` in its group.
 
     ``position`` must be an integer column, unique within a group. The first row of a group
-    gets null.
+    gets null. ``bucket_source`` may give the same positions and values with repeats allowed
+    (for example the raw rows ``df`` was de-duplicated from); the per-bucket last rows are then
+    taken from it with a partial aggregate instead of recomputing ``df``.
     """
     groups = list(groups)
     b = "_bucket"
     rows = df.withColumn(b, F.floor(F.col(position) / F.lit(bucket_width)))
+    source = rows if bucket_source is None else bucket_source.withColumn(
+        b, F.floor(F.col(position) / F.lit(bucket_width))
+    )
     in_bucket = Window.partitionBy(*groups, b).orderBy(position)
     rows = rows.withColumn("_lag", F.lag(value).over(in_bucket)).withColumn(
         "_first", F.lag(position).over(in_bucket).isNull()
     )
-    last = rows.groupBy(*groups, b).agg(
+    last = source.groupBy(*groups, b).agg(
         F.max_by(F.col(value), F.col(position)).alias("_last")
     )
     buckets = Window.partitionBy(*groups).orderBy(b)

@@ -185,16 +185,20 @@ def records_per_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def redelivery_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic and partition: rows, distinct records, repeated rows, and records whose time
-    is earlier than that of the record at the next-lower offset."""
+    is earlier than that of the record at the next-lower offset.
+
+    Copies are counted while they are collapsed, so the log is aggregated once; each record is
+    then compared with its predecessor inside offset buckets (``operators.sequence``).
+    """
     log = topic_records(spark, folder)
-    rows = log.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("rows"))
-    records = rec.distinct_records(log, ["timestamp"])
-    ordered = with_previous(records, ["topic", "partition"], "offset", "timestamp", "prev_ts")
+    records = log.groupBy("topic", "partition", "offset", "timestamp").agg(F.count(F.lit(1)).alias("copies"))
+    ordered = with_previous(records, ["topic", "partition"], "offset", "timestamp", "prev_ts", bucket_source=log)
     per_part = ordered.groupBy("topic", "partition").agg(
+        F.sum("copies").alias("rows"),
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(F.col("timestamp") < F.col("prev_ts"), True)).alias("late_records"),
     )
-    return rows.join(per_part, on=["topic", "partition"], how="inner").select(
+    return per_part.select(
         "topic", "partition", "rows", "records", (F.col("rows") - F.col("records")).alias("repeats"),
         "late_records",
     )

@@ -128,24 +128,24 @@ def running_word_counts(spark: SparkSession, folder: str, seconds: int = BATCH_S
 
 
 def batch_token_stats(spark: SparkSession, folder: str, seconds: int = BATCH_SECONDS) -> DataFrame:
-    """Per batch: lines, tokens, empty tokens and distinct words."""
-    lines = with_batch(socket_lines(spark, folder), seconds).select(
-        "batch_end", split_tokens(F.col("value")).alias("tokens")
-    )
-    line_stats = lines.groupBy("batch_end").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum(F.size("tokens")).cast("bigint").alias("tokens"),
-        F.sum(F.size(F.filter("tokens", lambda t: t == ""))).cast("bigint").alias("empty_tokens"),
-    )
-    distinct_words = (
-        lines.select("batch_end", F.explode("tokens").alias("word"))
-        .distinct()
-        .groupBy("batch_end")
-        .agg(F.count(F.lit(1)).alias("distinct_words"))
+    """Per batch: lines, tokens, empty tokens and distinct words, from one scan.
+
+    ``posexplode_outer`` gives every line at least one row (a line without tokens gets a null
+    position), and a line's first row carries position 0 or null, so lines can be counted after
+    the rows are grouped by word. The first aggregate is per (batch, word) with a partial step
+    before the shuffle; the second, per batch, is small.
+    """
+    lines = with_batch(socket_lines(spark, folder), seconds)
+    rows = lines.select("batch_end", F.posexplode_outer(split_tokens(F.col("value"))).alias("pos", "word"))
+    starts = F.col("pos").isNull() | (F.col("pos") == 0)
+    per_word = rows.groupBy("batch_end", "word").agg(
+        F.count("word").alias("cnt"), F.count(F.when(starts, True)).alias("line_starts")
     )
-    return line_stats.join(distinct_words, on="batch_end", how="left").select(
-        "batch_end", "lines", "tokens", "empty_tokens",
-        F.coalesce(F.col("distinct_words"), F.lit(0)).cast("bigint").alias("distinct_words"),
+    return per_word.groupBy("batch_end").agg(
+        F.sum("line_starts").cast("bigint").alias("lines"),
+        F.sum("cnt").cast("bigint").alias("tokens"),
+        F.coalesce(F.sum(F.when(F.col("word") == "", F.col("cnt"))), F.lit(0)).cast("bigint").alias("empty_tokens"),
+        F.count("word").alias("distinct_words"),
     )
 
 

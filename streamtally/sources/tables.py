@@ -98,3 +98,8 @@ def blocked_words(spark: SparkSession, folder: str) -> DataFrame:
 def numbered_lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A text file stored as ``(line_no, value)`` rows: train_points, score_points, spend_*."""
     return read_table(spark, folder, name)
+
+
+def text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A text file (or folder of them) as one ``value`` row per line, blank lines included."""
+    return spark.read.text(path)

@@ -49,3 +49,19 @@ def test_counts_aggregate_before_the_shuffle(spark, folder):
 def test_top_k_limits_before_the_shuffle(spark, folder):
     text = plan_text(socket_feed.top_words_per_minute(spark, folder))
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_text_copy_round_trip(spark, scratch_dir, folder):
+    from streamtally.plans import landed_files
+
+    src = os.path.join(scratch_dir, "src.txt")
+    lines = ["first", "", "  spaced  ", "tab\there", "été \U0001f600", "last"]
+    with open(src, "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    landed_files.copy_text_files(spark, src, os.path.join(scratch_dir, "copy"))
+    assert [r.value for r in spark.read.text(os.path.join(scratch_dir, "copy")).collect()] == lines
+    out = os.path.join(scratch_dir, "landed")
+    landed_files.write_text_copy(spark, folder, out)
+    back = sorted(r.value for r in spark.read.text(out).collect())
+    want = sorted(r.value for r in landed_files.text_copy(spark, folder).collect())
+    assert back == want
