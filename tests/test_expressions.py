@@ -42,6 +42,7 @@ def test_trim_and_clean_fields(spark):
 
 
 def test_decode_utf8_replaces_invalid_bytes(spark):
+    # made-up byte strings, deliberately invalid UTF-8, for the test
     payloads = [b"a\xffb", b"\xe2\x82", b"\xf0\x9f\x98", b"\xed\xa0\x80x", b"ok", None]
     df = spark.createDataFrame([(bytearray(p) if p is not None else None,) for p in payloads], "v binary")
     got = [r.s for r in df.select(decode_utf8(F.col("v")).alias("s")).collect()]
@@ -49,6 +50,7 @@ def test_decode_utf8_replaces_invalid_bytes(spark):
 
 
 def test_f5_click_payloads(spark):
+    # made-up click payloads for the test, malformed ones included on purpose
     cases = [
         ('{"OsType":"ios","clickCount":3}', ("ios", 3, None)),
         ('{"OsType":"ios","clickCount":"4"}', ("ios", 4, None)),

@@ -10,6 +10,7 @@ from streamtally.functions.tokens import split_tokens
 
 from .helpers import jvm_split
 
+# made-up lines for the test, covering the awkward cases of the split rule
 SPACE_LINES = [
     "a b spark", "spark  flow", " c flow ", "", "   ", "A a",
     "tab\tinside word", "cr at end\r", "cr then space \r", "no-break space", " ", "x",
