@@ -75,7 +75,11 @@ def dropped_totals(per_batch: DataFrame) -> DataFrame:
 
 
 def sliding_token_counts(timed: DataFrame, length: int = WINDOW_SECONDS, slide: int = SLIDE_SECONDS) -> DataFrame:
-    """Sliding-window counts of timed tokens ``ts, word`` (one row per occurrence)."""
+    """Sliding-window counts of timed tokens ``ts, word`` (one row per occurrence).
+
+    A token without a time falls in no window and is left out.
+    """
+    timed = timed.where(F.col("ts").isNotNull())
     partial = count_rows(timed.withColumn("batch_end", interval_end(F.col("ts"), slide)), ["batch_end", "word"])
     return expand_to_windows(partial, length, slide, keys=["word"], values=["cnt"])
 
