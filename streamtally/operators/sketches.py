@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .blocklist import bounded_broadcast
 
 DEFAULT_LG_K = 12
@@ -37,7 +38,8 @@ def approx_distinct(col: Column, lg_k: int = DEFAULT_LG_K) -> Column:
 
 
 def _local_frequent(threshold: float):
-    """Per input partition: the words making up at least ``threshold`` of its tokens."""
+    """Per input partition: the words making up at least ``threshold`` of its tokens, and one
+    row with a null word carrying the partition's token total."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partials = []
@@ -47,6 +49,9 @@ def _local_frequent(threshold: float):
             total += len(words)
             vc = pc.value_counts(words)
             partials.append(pa.table({"word": vc.field("values"), "n": vc.field("counts")}))
+        yield pa.RecordBatch.from_pydict(
+            {"word": pa.array([None], pa.string()), "local": pa.array([total], pa.int64())}
+        )
         if not partials or total == 0:
             return
         counts = pa.concat_tables(partials).group_by("word").aggregate([("n", "sum")])
@@ -61,19 +66,18 @@ def frequent_items(tokens: DataFrame, phi: float, eps: float, word: str = "word"
 
     Returns ``word, est``. Every word with count ``>= phi * N`` is reported and no other, and
     ``est`` is exact, so it lies within any allowed error ``eps``. Memory per task is bounded
-    by the distinct words of one input partition.
+    by the distinct words of one input partition. The summaries (candidates plus one total row
+    per partition) are materialised once, so the tokens are read twice in all: once to
+    summarise, once to recount the candidates.
     """
     if not 0 <= eps < phi <= 1:
         raise ValueError("need 0 <= eps < phi <= 1")
     words = tokens.select(F.col(word).alias("word")).where(F.col("word").isNotNull())
-    candidates = (
-        words.mapInArrow(_local_frequent(phi), "word string, local long")
-        .select("word")
-        .distinct()
-    )
-    total = words.count()
+    summaries = materialize(words.mapInArrow(_local_frequent(phi), "word string, local long"))
+    total = summaries.where(F.col("word").isNull()).agg(F.sum("local")).first()[0] or 0
+    candidates = bounded_broadcast(summaries.where(F.col("word").isNotNull()).select("word").distinct())
     exact = (
-        words.join(bounded_broadcast(candidates), on="word", how="left_semi")
+        words.join(candidates, on="word", how="left_semi")
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("est"))
     )
