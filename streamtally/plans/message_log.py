@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.clicks import REASON_COUNT, REASON_JSON, REASON_MISSING, parse_click
 from ..functions.text import decode_utf8
-from ..functions.timebox import interval_start
+from ..functions.timebox import interval_end, interval_start
 from ..operators import records as rec
 from ..operators.counting import count_rows, explode_tokens
 from ..operators.running import running_total
@@ -204,6 +204,36 @@ def redelivery_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def click_lateness_per_batch(spark: SparkSession, folder: str, seconds: int = BATCH_SECONDS) -> DataFrame:
+    """Per 5-second batch of record time: click records, those that arrived out of order, and
+    the largest lag.
+
+    A record is out of order when its time is earlier than that of the record at the next-lower
+    offset of its partition; its lag is that difference in seconds. The largest lag per batch
+    tells how long a lateness allowance a stream needs to keep every record.
+    """
+    log = topic_records(spark, folder).where(F.col("topic") == rec.CLICK_TOPIC)
+    records = rec.distinct_records(log, ["timestamp"])
+    ordered = with_previous(records, ["topic", "partition"], "offset", "timestamp", "prev_ts", bucket_source=log)
+    lag = (F.unix_micros("prev_ts") - F.unix_micros("timestamp")) / F.lit(1_000_000.0)
+    late = F.col("prev_ts").isNotNull() & (F.col("timestamp") < F.col("prev_ts"))
+    return ordered.groupBy(interval_end(F.col("timestamp"), seconds).alias("batch_end")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(late, True)).alias("out_of_order"),
+        F.max(F.when(late, lag)).alias("max_lag_seconds"),
+    )
+
+
+CLICK_LATENESS_PER_BATCH_SQL = """
+WITH r AS (SELECT DISTINCT topic, partition, "offset", "timestamp" FROM topic_records WHERE topic = 'app.clicks'),
+l AS (SELECT *, lag("timestamp") OVER (PARTITION BY topic, partition ORDER BY "offset") AS prev FROM r)
+SELECT to_timestamp(((epoch_us("timestamp") // 5000000) + 1) * 5) AS batch_end, count(*)::BIGINT AS records,
+       count(*) FILTER (WHERE "timestamp" < prev)::BIGINT AS out_of_order,
+       max(CASE WHEN "timestamp" < prev THEN (epoch_us(prev) - epoch_us("timestamp")) / 1e6 END)::DOUBLE AS max_lag_seconds
+FROM l GROUP BY ALL
+"""
+
+
 def consumed_offsets(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic and partition, the next offset to consume and the distinct records read."""
     log = topic_records(spark, folder)
