@@ -8,7 +8,7 @@ The package is organised by role:
 * ``operators``  - DataFrame-to-DataFrame building blocks (counts, blocklists, running sums,
   top-k, sketches, logistic regression, k-means);
 * ``plans``      - complete jobs over the input tables, one function per job;
-* ``streaming``  - Structured Streaming drivers that run the same operators per micro-batch
+* ``streaming``  - Structured Streaming jobs that run the same operators per micro-batch
   with checkpoints and idempotent sinks.
 """
 

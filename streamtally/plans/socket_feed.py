@@ -29,7 +29,7 @@ SLIDE_SECONDS = 5
 MINUTE = 60
 
 # ---------------------------------------------------------------------------------------
-# DataFrame-level steps, shared with the streaming drivers
+# DataFrame-level steps, shared with the streaming jobs
 # ---------------------------------------------------------------------------------------
 
 
@@ -222,7 +222,7 @@ def sql_word_counts(spark: SparkSession, folder: str, seconds: int = BATCH_SECON
     """Per-batch word counts through SQL over the view ``records(batch_end, word)``.
 
     Grouping by ``batch_end`` as well runs the per-batch statement on all batches at once;
-    the streaming driver runs ``WORD_COUNT_STATEMENT`` itself on each micro-batch.
+    the streaming job runs ``WORD_COUNT_STATEMENT`` itself on each micro-batch.
     """
     tokens = explode_tokens(with_batch(socket_lines(spark, folder), seconds), keep=["batch_end"])
     tokens.createOrReplaceTempView("records")
@@ -236,7 +236,7 @@ def batch_sql_query(
 
     The view has columns ``batch_end`` and ``word`` (one row per token). A statement that keeps
     ``batch_end`` among its grouping keys is evaluated per batch, for all batches in one job;
-    the streaming driver instead runs a per-batch statement on each micro-batch.
+    the streaming job instead runs a per-batch statement on each micro-batch.
     """
     tokens = explode_tokens(with_batch(socket_lines(spark, folder), seconds), keep=["batch_end"])
     tokens.createOrReplaceTempView("records")
