@@ -131,6 +131,19 @@ def running_word_counts(spark: SparkSession, folder: str, seconds: int = BATCH_S
     return running_total(counts, "batch_end", "cnt", "total", keys=["word"]).select("batch_end", "word", "total")
 
 
+def vocabulary_growth(spark: SparkSession, folder: str, seconds: int = BATCH_SECONDS) -> DataFrame:
+    """Per batch: words seen for the first time, and the number of distinct words so far.
+
+    The vocabulary is what per-word state (running totals) holds, so its growth sizes that
+    state. First sightings come from one aggregate per word (partial before the shuffle); the
+    running vocabulary is a global running total over the small per-batch table.
+    """
+    tokens = explode_tokens(with_batch(socket_lines(spark, folder), seconds), keep=["batch_end"])
+    first = tokens.groupBy("word").agg(F.min("batch_end").alias("batch_end"))
+    new = first.groupBy("batch_end").agg(F.count(F.lit(1)).alias("new_words"))
+    return running_total(new, "batch_end", "new_words", "vocabulary").select("batch_end", "new_words", "vocabulary")
+
+
 def batch_token_stats(spark: SparkSession, folder: str, seconds: int = BATCH_SECONDS) -> DataFrame:
     """Per batch: lines, tokens, empty tokens and distinct words, from one scan.
 
@@ -428,3 +441,10 @@ WITH c AS (SELECT {_batch_end_sql('ts', 5)} AS batch_end, word, count(*)::BIGINT
            FROM (SELECT ts, unnest({TOKENS_SQL_EXPR}) AS word FROM socket_lines) GROUP BY ALL)
 SELECT batch_end, word, (sum(cnt) OVER (PARTITION BY word ORDER BY batch_end))::BIGINT AS total FROM c
 """
+
+VOCABULARY_GROWTH_SQL = f"""
+WITH t AS (SELECT {_batch_end_sql('ts', 5)} AS batch_end, unnest({TOKENS_SQL_EXPR}) AS word FROM socket_lines),
+f AS (SELECT word, min(batch_end) AS batch_end FROM t GROUP BY word),
+n AS (SELECT batch_end, count(*)::BIGINT AS new_words FROM f GROUP BY batch_end)
+SELECT batch_end, new_words, (sum(new_words) OVER (ORDER BY batch_end))::BIGINT AS vocabulary FROM n
+"""
