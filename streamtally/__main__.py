@@ -1,10 +1,13 @@
-"""Command line: list the bounded jobs, or run one and write its result.
+"""Command line: list the bounded jobs, run one, or start a streaming job.
 
     python -m streamtally list
     python -m streamtally run socket_word_counts /data/feed /out/socket_word_counts [--format parquet]
+    python -m streamtally stream socket_word_counts /data/incoming /out/counts /chk/counts [--once]
 
-The input folder holds one Parquet table per input (see ``streamtally.sources.tables``). The
-output path must not exist yet.
+For ``run`` the input folder holds one Parquet table per input (see
+``streamtally.sources.tables``) and the output path must not exist yet. For ``stream`` the
+input folder receives Parquet files in the layout of the job's table (text files for
+``landed_word_counts``); progress is kept in the checkpoint folder.
 """
 
 from __future__ import annotations
@@ -33,6 +36,33 @@ def jobs() -> dict:
     return dict(sorted(found.items()))
 
 
+STREAMS = {
+    "socket_word_counts": "socket_lines",
+    "sliding_word_counts": "socket_lines",
+    "event_time_word_counts": "socket_lines",
+    "socket_line_archive": "socket_lines",
+    "batch_counts_stream": "socket_lines",
+    "clicks": "topic_records",
+    "chat_message_counts": "topic_records",
+    "chat_word_counts": "topic_records",
+    "decoded_messages": "topic_records",
+    "landed_word_counts": None,
+}
+
+
+def start_stream(spark, name: str, source: str, out: str, checkpoint: str, trigger: dict, max_files: int | None):
+    """Start streaming job ``name`` reading ``source``; returns its queries."""
+    from .sources.streams import table_stream
+    from .streaming import jobs as sj
+
+    if name == "landed_word_counts":
+        return [sj.landed_word_counts(spark, source, out, checkpoint, max_files_per_trigger=max_files, trigger=trigger)]
+    stream = table_stream(spark, source, STREAMS[name], max_files_per_trigger=max_files)
+    if name == "clicks":
+        return list(sj.click_streams(stream, out, checkpoint, trigger=trigger))
+    return [getattr(sj, name)(stream, out, checkpoint, trigger=trigger)]
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="streamtally", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -42,8 +72,25 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("folder", help="folder holding the input tables")
     run.add_argument("out", help="output path (must not exist)")
     run.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
+    stream = sub.add_parser("stream", help="start a streaming job")
+    stream.add_argument("job", choices=sorted(STREAMS))
+    stream.add_argument("source", help="folder receiving the input files")
+    stream.add_argument("out")
+    stream.add_argument("checkpoint")
+    stream.add_argument("--once", action="store_true", help="process what is there, then stop")
+    stream.add_argument("--seconds", type=int, default=5, help="trigger interval")
+    stream.add_argument("--max-files", type=int, default=None, help="files per micro-batch")
     args = parser.parse_args(argv)
 
+    if args.command == "stream":
+        from pyspark.sql import SparkSession
+
+        spark = SparkSession.builder.appName(f"streamtally-{args.job}").getOrCreate()
+        trigger = {"availableNow": True} if args.once else {"processingTime": f"{args.seconds} seconds"}
+        for query in start_stream(spark, args.job, args.source, args.out, args.checkpoint, trigger, args.max_files):
+            query.awaitTermination()
+        return 0
+
     available = jobs()
     if args.command == "list":
         for name, fn in available.items():

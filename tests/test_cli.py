@@ -18,3 +18,12 @@ def test_runs_a_job(spark, data_root, scratch_dir):
     assert main(["run", "word_totals", os.path.join(data_root, "sf0.001"), out]) == 0
     assert spark.read.parquet(out).columns == ["word", "cnt"]
     assert main(["run", "no_such_job", os.path.join(data_root, "sf0.001"), out]) == 2
+
+
+def test_streams_a_job_once(spark, data_root, scratch_dir):
+    source = os.path.join(scratch_dir, "incoming")
+    spark.read.parquet(os.path.join(data_root, "sf0.001", "socket_lines.parquet")).write.parquet(
+        os.path.join(source, "part0"))
+    out, chk = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "chk")
+    assert main(["stream", "socket_line_archive", os.path.join(source, "*"), out, chk, "--once"]) == 0
+    assert spark.read.parquet(out).count() == spark.read.parquet(os.path.join(source, "part0")).count()
