@@ -134,3 +134,18 @@ def test_message_counts_add_up(spark, folder):
     keys = message_log.records_per_key(spark, folder).agg(F.sum("records")).first()[0]
     assert keys == offsets
     assert not math.isnan(float(keys))
+
+
+def test_user_statement_per_batch(spark, folder):
+    default = socket_feed.batch_sql_query(spark, folder).select("batch_end", "word", "cnt")
+    assert default.exceptAll(socket_feed.socket_word_counts(spark, folder)).count() == 0
+    longest = socket_feed.batch_sql_query(
+        spark, folder, "select batch_end, max(length(word)) as longest from records group by batch_end")
+    stats = socket_feed.batch_token_stats(spark, folder).where("tokens > 0")
+    assert longest.count() == stats.count()
+
+
+def test_vocabulary_ends_at_distinct_words(spark, folder):
+    growth = socket_feed.vocabulary_growth(spark, folder).agg(F.max("vocabulary"), F.sum("new_words")).first()
+    words = socket_feed.word_totals(spark, folder).count()
+    assert growth[0] == growth[1] == words
