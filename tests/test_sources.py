@@ -40,3 +40,15 @@ def test_since_is_stored_beside_the_checkpoint(spark, scratch_dir):
     assert streams.resolve_since(spark, chk, later) == first
     with pytest.raises(ValueError):
         streams.resolve_since(spark, os.path.join(scratch_dir, "other"), dt.datetime(2026, 3, 2))
+
+
+def test_positions_from_progress(spark):
+    from streamtally.streaming.jobs import source_positions
+
+    # a made-up progress report of the shape a message source gives
+    progress = {"sources": [
+        {"description": "KafkaV2[Subscribe[app.clicks]]", "endOffset": '{"app.clicks": {"0": 1201, "1": 988}}'},
+        {"description": "FileStreamSource[/in]", "endOffset": {"logOffset": 3}},
+    ]}
+    rows = {(r.topic, r.partition, r.next_offset) for r in source_positions(spark, progress).collect()}
+    assert rows == {("app.clicks", 0, 1201), ("app.clicks", 1, 988)}
