@@ -1,8 +1,9 @@
-"""One-feature logistic regression without intercept, fitted by distributed aggregates.
+"""One-feature logistic regression without intercept, fitted by distributed sums.
 
-The points are reduced to distinct ``(x, y)`` pairs with their multiplicity and cached, so every
-step is a single aggregate over a cached frame: the driver only receives the few scalars that
-define the step (gradient, loss, curvature) and never sees a point.
+The points are reduced to distinct ``(x, y)`` pairs with their multiplicity, checkpointed and
+cached. Every step is one single-stage job in which each task sums its partition with NumPy
+(``operators.partials``): the driver only receives the few scalars that define the step
+(gradient, loss, curvature), one vector per partition, and never sees a point.
 
 * ``gradient_descent`` follows the fixed recurrence of full-batch gradient descent with step
   ``step / sqrt(t)``, stopping early on a small relative change.
@@ -49,15 +50,6 @@ def weighted_points(points: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
     return saved
 
 
-def _sigmoid(z: Column) -> Column:
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
-
-
-def _softplus(z: Column) -> Column:
-    """log(1 + exp(z)) without overflow."""
-    return F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z)))
-
-
 def _moments(points: DataFrame, w: float) -> tuple[float, float, float, int]:
     """Mean gradient, mean log-loss and mean curvature at ``w``, and the number of points.
 
