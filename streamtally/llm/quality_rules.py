@@ -138,7 +138,10 @@ def keep_good(docs: DataFrame, text_column: str = "text", host_column: str = "so
         F.coalesce(F.col(host_column), F.lit("")).alias("host"),
         F.coalesce(F.col(text_column), F.lit("")).alias("text"),
     )
-    return with_verdict(measured(rows, "text")).where("kept").select("row.*")
+    # Row numbers keep the filter above the measures, which it would otherwise compute once more
+    # for each time that the verdict refers to them.
+    judged = with_verdict(measured(rows, "text")).select("row", "kept", F.monotonically_increasing_id().alias("number"))
+    return judged.where("kept and number >= 0").select("row.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
