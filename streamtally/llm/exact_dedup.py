@@ -11,56 +11,17 @@ the largest id stays (a null id loses to any other), and of rows equal in id and
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtally.llm.bit_filter import BitFilter
 from streamtally.llm.tables import documents, saved
 
-#: Bits in one bitmap of Spark's ``bitmap_construct_agg``.
-BLOCK_BITS = 32768
-BITS_PER_ROW = 16
-#: 128 MB of filter at most. Larger corpora get more false positives, not other results.
-MAX_BLOCKS = 32768
-
-
-def _positions(text: Column, blocks: int) -> tuple[Column, Column, Column]:
-    """The filter block of a text and its two bits there, from one 64-bit hash."""
-    h = F.xxhash64(text)
-    return F.pmod(h, F.lit(blocks)), F.shiftrightunsigned(h, 34).bitwiseAND(32767), F.shiftrightunsigned(h, 49)
-
-
-def repeated_bits(texts: DataFrame, column: str, blocks: int) -> DataFrame:
-    """First pass: ``(block, bits)``, a bitmap per block of the bits that two or more rows hit."""
-    block, first, second = _positions(F.col(column), blocks)
-    return (
-        texts.select(block.alias("block"), F.explode(F.array(first, second)).alias("bit"))
-        .groupBy("block", "bit")
-        .agg(F.count("*").alias("hits"))
-        .where("hits > 1")
-        .groupBy("block")
-        .agg(F.bitmap_construct_agg("bit").alias("bits"))
-    )
-
-
-def _bit_is_set(bits: Column, position: Column) -> Column:
-    byte = F.conv(F.hex(F.substring(bits, (F.shiftright(position, 3) + 1).cast("int"), F.lit(1))), 16, 10)
-    mask = F.element_at(F.array(*[F.lit(1 << i) for i in range(8)]), (position.bitwiseAND(7) + 1).cast("int"))
-    return byte.cast("int").bitwiseAND(mask) > 0
-
 
 def with_repeat_flag(rows: DataFrame, column: str) -> DataFrame:
     """``rows`` and ``maybe_repeated``: false only where no other row has the same ``column``."""
-    blocks = max(1, min(MAX_BLOCKS, -(-rows.count() * BITS_PER_ROW // BLOCK_BITS)))
-    bitmaps = saved(repeated_bits(rows, column, blocks))
-    block, first, second = _positions(F.col(column), blocks)
-    found = F.coalesce(_bit_is_set(F.col("bits"), first) & _bit_is_set(F.col("bits"), second), F.lit(False))
-    # The filter has at most MAX_BLOCKS bitmaps of 4 KB.
-    return (
-        rows.withColumn("block", block)
-        .join(F.broadcast(bitmaps), "block", "left")
-        .withColumn("maybe_repeated", found)
-        .drop("block", "bits")
-    )
+    bitmaps = BitFilter.of_repeats(rows, column)
+    return bitmaps.flagged(rows, column, "maybe_repeated")
 
 
 def duplicate_report(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

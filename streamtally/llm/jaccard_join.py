@@ -1,17 +1,17 @@
 """Similarity join on word shingles with partition signatures (PartEnum), and its components.
 
 The texts' shingle sets are put into bands of similar size. Two linked sets of a band differ in at
-most ``k`` shingles. With the hash domain of shingles cut into ``k + 2`` partitions, they therefore
-agree on at least two partitions, and share the signature of one that isn't empty for both, unless
-both have two empty ones; sets with two or more empty partitions sign these as well. A set also
-signs the next band, as its partner may be a little larger. So each link shares a signature.
+most ``k`` shingles. With the hash domain of shingles cut into ``k + 3`` partitions, they therefore
+agree on at least three partitions. Each partition that isn't empty gives a signature, and so do the
+empty ones of a set that has more than one. So linked sets share two signatures or more. A set also
+signs the next band, as its partner may be a little larger.
 
 Signatures only find candidates. Few of the pairs in a large group are compared:
 
 * sets that are equal are one node, whatever the number of copies;
-* in each round, a node meets two members of its groups picked at random outside its component,
-  and true links join components. Groups of near copies become one component in a few rounds;
-* the pairs that are left, between components, are all compared.
+* in each of the first rounds, a node meets two members of its larger groups picked at random
+  outside its component, and true links join components. Groups of near copies become one;
+* then all pairs that are left between components and share two signatures are compared.
 
 A 512-bit parity sketch of each set bounds the difference of a pair from below, so most pairs are
 ruled out within the join. The others are decided by their exact sets.
@@ -30,12 +30,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtally.llm.bit_filter import BitFilter
 from streamtally.llm.components import components
 from streamtally.llm.shingles import byte_groups, mixed, shingle_sets
 from streamtally.llm.tables import documents, saved
 
 SKETCH = [f"s{i}" for i in range(8)]
-PIVOT_ROUNDS = 3
+PIVOT_ROUNDS = 2
+#: Groups of so many nodes take part in the first rounds.
+LARGE_GROUP = 10
 SHINGLE_WORDS, PERCENT = 4, 85
 
 
@@ -57,7 +60,7 @@ class Signer:
         for band in (own, own + 1):
             # 100 * (a + b - d) >= percent * (a + b + d), for sizes a and b and difference d
             most = (100 - self.percent) * 2 * self.tops[band] // (100 + self.percent)
-            parts = np.uint64(most + 2)
+            parts = np.uint64(most + 3)
             part = (shingles % parts).astype(np.int64)
             order = np.argsort(part, kind="stable")
             filled, starts = np.unique(part[order], return_index=True)
@@ -116,12 +119,14 @@ def _true_links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int,
             start = 0
             for texts in byte_groups(batch.column(1)):
                 sets = pa.array([found.view(np.int64) for found in shingle_sets(texts, words)], pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(texts)), sets], ["node", "shingles"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(texts)), sets], ["doc_id", "shingles"])
                 start += len(texts)
 
     ends = saved(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "doc_id"), "node"))
-    texts = docs.join(ends, "doc_id").groupBy("node").agg(F.min("text").alias("text"))
-    sets = saved(texts.mapInArrow(read, "node long, shingles array<long>"))
+    # Only texts that may be needed are shuffled, and of these only the sets.
+    possible = BitFilter.of(ends, "doc_id").possible(docs, "doc_id")
+    by_id = possible.select("doc_id", "text").mapInArrow(read, "doc_id long, shingles array<long>")
+    sets = saved(by_id.join(ends, "doc_id").select("node", "shingles").dropDuplicates(["node"]))
     both = (
         pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
         .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
@@ -143,25 +148,28 @@ def near_duplicates(
         found.where("node is not null").groupBy("node", "n_shingles", *SKETCH).agg(F.min("doc_id").alias("doc_id"))
     )
     signed = found.select("node", F.explode("signatures").alias("signature"))
-    shared = saved(signed.groupBy("signature").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("signature"))
-    members = saved(signed.join(shared, "signature").distinct())
+    shared = signed.groupBy("signature").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    shared = saved(shared.select("signature"))
+    # The filter spares the shuffle the signatures that one node alone has: nearly all of them.
+    members = saved(BitFilter.of(shared, "signature").possible(signed, "signature").distinct())
     labels = nodes.select("node", F.col("node").alias("component"))
     for turn in range(PIVOT_ROUNDS + 1):
-        placed = members.join(labels, "node")
+        placed = members.join(labels, "node") if turn else members.withColumn("component", F.col("node"))
         # A random order for each signature and round; the smallest member is the pivot.
         salt = F.xxhash64("signature", F.lit(turn))
         groups = saved(
             placed.groupBy("signature")
-            .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min(F.col("node").bitwiseXOR(salt)).alias("pivot"))
+            .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min(F.col("node").bitwiseXOR(salt)).alias("pivot"), F.count("*").alias("size"))
             .where("low < high")
-            .select("signature", F.col("pivot").bitwiseXOR(salt).alias("pivot"))
+            .select("signature", F.col("pivot").bitwiseXOR(salt).alias("pivot"), "size")
         )
         if not groups.head(1):
             break  # every group lies within one component
         members = saved(members.join(groups.select("signature"), "signature"))
         info = labels.join(nodes, "node")
         if turn < PIVOT_ROUNDS:
-            met = members.join(groups, "signature").select("node", "pivot").where("node <> pivot").distinct()
+            large = groups.where(F.col("size") >= LARGE_GROUP)
+            met = members.join(large, "signature").select("node", "pivot").where("node <> pivot").distinct()
             pairs = (
                 met.join(info.alias("x"), "node").join(info.withColumnRenamed("node", "pivot").alias("y"), "pivot")
                 .where(_near(percent) & (F.col("x.component") != F.col("y.component")))
@@ -172,6 +180,7 @@ def near_duplicates(
             full = saved(members.join(info, "node"))
             same = (F.col("x.signature") == F.col("y.signature")) & (F.col("x.component") < F.col("y.component"))
             pairs = full.alias("x").join(full.alias("y"), same & _near(percent)).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+            pairs = pairs.groupBy("a", "b").count().where("count > 1")
         pairs = saved(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
         links = _true_links(pairs, nodes, docs, words, percent)
         ends = labels.withColumnRenamed("component", "end")
