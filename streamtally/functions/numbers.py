@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-SPECIAL_PATTERN = r"^[+-]?(NaN|Infinity)$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+DECIMAL_PATTERN = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+SPECIAL_PATTERN = r"\A[+-]?(NaN|Infinity)\z"
+INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 
 
 def is_decimal(text: Column) -> Column:
@@ -35,9 +35,9 @@ def parse_number(text: Column) -> Column:
     """``text`` as a double if it is a decimal number or a signed NaN / Infinity, else null."""
     return (
         F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
-        .when(text.rlike(r"^[+-]?NaN$"), F.lit(float("nan")))
-        .when(text.rlike(r"^-Infinity$"), F.lit(float("-inf")))
-        .when(text.rlike(r"^\+?Infinity$"), F.lit(float("inf")))
+        .when(text.rlike(r"\A[+-]?NaN\z"), F.lit(float("nan")))
+        .when(text.rlike(r"\A-Infinity\z"), F.lit(float("-inf")))
+        .when(text.rlike(r"\A\+?Infinity\z"), F.lit(float("inf")))
     )
 
 

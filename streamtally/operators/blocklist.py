@@ -1,8 +1,7 @@
-"""Blocklist filtering with a size-checked broadcast.
+"""Blocklist filtering.
 
 The blocklist is the set of distinct words, matched exactly (case, spaces and accents count).
-It is broadcast to every task only after its size has been checked; a list too large to ship
-falls back to a shuffle join, which gives the same answer.
+Spark broadcasts it if its size in bytes allows that, and shuffles both sides otherwise.
 """
 
 from __future__ import annotations
@@ -10,25 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest number of rows shipped to every task as a broadcast side.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint if it holds at most ``max_rows`` rows, else ``df`` as is."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def blocklist_set(blocked: DataFrame, column: str = "word") -> DataFrame:
     """The distinct non-null words of a blocklist table, as a one-column ``word`` frame."""
     words = blocked.select(F.col(column).alias("word")).where(F.col("word").isNotNull()).distinct()
-    return bounded_broadcast(words)
+    return words
 
 
 def words_frame(spark: SparkSession, words: list[str]) -> DataFrame:
     """A blocklist given as a list of words."""
-    return bounded_broadcast(spark.createDataFrame([(w,) for w in sorted(set(words))], "word string"))
+    return spark.createDataFrame([(w,) for w in sorted(set(words))], "word string")
 
 
 def kept(counts: DataFrame, blocklist: DataFrame, word: str = "word") -> DataFrame:

@@ -34,14 +34,3 @@ def explode_tokens(
 def count_rows(df: DataFrame, keys: Sequence[str | Column], name: str = "cnt") -> DataFrame:
     """Number of rows per distinct ``keys`` as a bigint column ``name``."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
-def word_counts(
-    lines: DataFrame,
-    keys: Sequence[str] = (),
-    line: str | Column = "value",
-    delimiter: str = " ",
-) -> DataFrame:
-    """Occurrences of each token per ``keys`` (column names): columns ``*keys, word, cnt``."""
-    tokens = explode_tokens(lines, line, delimiter, keep=list(keys))
-    return count_rows(tokens, [*keys, "word"])

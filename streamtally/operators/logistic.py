@@ -31,23 +31,10 @@ class Step:
     loss: float | None = None
 
 
-# Distinct points per partition of the cached training set. Each step is one small job, so
-# fewer, fuller partitions keep the per-step scheduling cost down.
-POINTS_PER_PARTITION = 2_000_000
-
-
 def weighted_points(points: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
     """Distinct ``(x, y)`` with multiplicity ``n``, cached for the iterations that follow."""
     grouped = points.groupBy(F.col(x).alias("x"), F.col(y).alias("y")).agg(F.count(F.lit(1)).alias("n"))
-    saved = materialize(grouped)
-    rows = saved.count()
-    parts = max(1, -(-rows // POINTS_PER_PARTITION))
-    if parts < saved.rdd.getNumPartitions():
-        packed = saved.coalesce(parts).cache()
-        packed.count()
-        saved.unpersist()
-        return packed
-    return saved
+    return materialize(grouped)
 
 
 def _moments(points: DataFrame, w: float) -> tuple[float, float, float, int]:

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import materialize
+from ..session import computed_once
 
 DAY_SECONDS = 86_400
 
@@ -42,7 +42,7 @@ def running_total(
     if keys:
         w = Window.partitionBy(*keys).orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
         return df.withColumn(out, F.sum(value).over(w).cast("bigint"))
-    return _blocked_running_total(materialize(df), order, value, out, block_seconds)
+    return _blocked_running_total(computed_once(df), order, value, out, block_seconds)
 
 
 def _blocked_running_total(df: DataFrame, order: str, value: str, out: str, block_seconds: int) -> DataFrame:
@@ -60,13 +60,3 @@ def _blocked_running_total(df: DataFrame, order: str, value: str, out: str, bloc
         .withColumn(out, (F.col("_within") + F.col("_offset")).cast("bigint"))
         .drop(blk, "_within", "_offset")
     )
-
-
-def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner join on ``keys`` where null matches null; the key columns appear once."""
-    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(renamed[f"_r_{k}"])
-        cond = c if cond is None else cond & c
-    return left.join(renamed, on=cond, how="inner").drop(*[f"_r_{k}" for k in keys])

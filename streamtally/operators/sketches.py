@@ -21,8 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import materialize
-from .blocklist import bounded_broadcast
+from ..session import computed_once
 
 DEFAULT_LG_K = 12
 
@@ -73,9 +72,9 @@ def frequent_items(tokens: DataFrame, phi: float, eps: float, word: str = "word"
     if not 0 <= eps < phi <= 1:
         raise ValueError("need 0 <= eps < phi <= 1")
     words = tokens.select(F.col(word).alias("word")).where(F.col("word").isNotNull())
-    summaries = materialize(words.mapInArrow(_local_frequent(phi), "word string, local long"))
+    summaries = computed_once(words.mapInArrow(_local_frequent(phi), "word string, local long"))
     total = summaries.where(F.col("word").isNull()).agg(F.sum("local")).first()[0] or 0
-    candidates = bounded_broadcast(summaries.where(F.col("word").isNotNull()).select("word").distinct())
+    candidates = summaries.where(F.col("word").isNotNull()).select("word").distinct()
     exact = (
         words.join(candidates, on="word", how="left_semi")
         .groupBy("word")

@@ -17,8 +17,7 @@ from ..functions.numbers import is_finite, parse_decimal, parse_number
 from ..functions.text import jvm_trim
 from ..functions.tokens import split_fields
 from ..operators import logistic as lr
-from ..session import model_path, path_exists, save_once
-from ..sources.tables import numbered_lines, table_path
+from ..sources.tables import numbered_lines
 
 # Weight used by ``label_with_weight`` when none is given.
 DEFAULT_WEIGHT = 1.3667
@@ -113,18 +112,8 @@ def fitted_trace(spark: SparkSession, folder: str, max_steps: int = 170, with_lo
 
 
 def fitted_weight(spark: SparkSession, folder: str, max_steps: int = 170) -> tuple[int, float]:
-    """Steps and weight of the fit on ``folder``'s training file.
-
-    The fit is saved as a small table beside the shared checkpoint folder; a later job on the
-    same, unchanged training file reads it instead of fitting again.
-    """
-    path = model_path(spark, "logistic", [table_path(folder, "train_points")], f"steps={max_steps}")
-    if path and path_exists(spark, path):
-        row = spark.read.parquet(path).first()
-        return int(row["iterations"]), float(row["weight"])
+    """Steps and weight of the fit on ``folder``'s training file."""
     last = fitted_trace(spark, folder, max_steps)[-1]
-    if path:
-        save_once(spark.createDataFrame([(last.step, float(last.weight))], WEIGHT_SCHEMA), path)
     return last.step, float(last.weight)
 
 

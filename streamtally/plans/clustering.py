@@ -17,8 +17,8 @@ from ..functions.formatting import cluster_line
 from ..functions.numbers import is_decimal
 from ..functions.text import clean_fields as clean
 from ..operators import kmeans as km
-from ..session import materialize, model_path, path_exists, save_once
-from ..sources.tables import numbered_lines, table_path
+from ..session import materialize
+from ..sources.tables import numbered_lines
 
 WIDTH = 8
 HEADER_MARKER = "Channel"
@@ -85,11 +85,7 @@ def centres_of(spark: SparkSession, vectors: DataFrame, k: int = 2, seed: int =
 
 
 def fitted_centres(spark: SparkSession, folder: str, k: int = 2, seed: int = 1) -> km.Centres:
-    """Centres fitted on ``folder``'s training file, saved as a small table and reused while
-    the training file is unchanged."""
-    path = model_path(spark, "kmeans", [table_path(folder, "spend_train")], f"k={k},seed={seed}")
-    if path and path_exists(spark, path):
-        return [list(r["center"]) for r in spark.read.parquet(path).orderBy("cluster").collect()]
+    """Centres fitted on ``folder``'s training file."""
     rows = materialize(training_rows(_train(spark, folder)))
     try:
         if rows.isEmpty():
@@ -97,8 +93,6 @@ def fitted_centres(spark: SparkSession, folder: str, k: int = 2, seed: int = 1)
         centres = km.fit(rows, k=k, max_iter=30, tol=1e-4, seed=seed)[0]
     finally:
         rows.unpersist()
-    if path:
-        save_once(centres_frame(spark, centres), path)
     return centres
 
 

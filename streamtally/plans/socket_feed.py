@@ -253,7 +253,10 @@ def batch_sql_query(
     """
     tokens = explode_tokens(with_batch(socket_lines(spark, folder), seconds), keep=["batch_end"])
     tokens.createOrReplaceTempView("records")
-    return spark.sql(statement)
+    result = spark.sql(statement)
+    if "batch_end" not in result.columns:
+        raise ValueError("the statement must group by batch_end and return it; otherwise it adds up all batches")
+    return result
 
 
 def blocklist_kept_counts(spark: SparkSession, folder: str, seconds: int = BLOCKLIST_BATCH_SECONDS) -> DataFrame:

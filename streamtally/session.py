@@ -1,4 +1,4 @@
-"""Session helpers: the shared checkpoint folder and lineage cuts for iterative jobs."""
+"""Session helpers: the shared checkpoint folder, lineage cuts and path checks."""
 
 from __future__ import annotations
 
@@ -33,38 +33,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return cached
 
 
-def input_fingerprint(spark: SparkSession, path: str) -> str:
-    """A short digest of the files under ``path`` (names, sizes, modification times)."""
-    import hashlib
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` with its lineage cut by a checkpoint, for plans that read it twice.
 
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(conf)
-    digest = hashlib.sha256()
-    files = fs.listFiles(root, True)
-    entries = []
-    while files.hasNext():
-        st = files.next()
-        entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-    for e in sorted(entries):
-        digest.update(e.encode("utf-8"))
-    return digest.hexdigest()[:16]
-
-
-def model_path(spark: SparkSession, kind: str, inputs: list[str], params: str) -> str | None:
-    """Where a fitted model of ``kind`` for ``inputs`` and ``params`` is stored, if anywhere.
-
-    Models are small tables kept under the shared checkpoint folder, keyed by a fingerprint of
-    their inputs, so a scoring job reuses the model its fitting job saved.
+    Nothing stays cached. Without a checkpoint folder ``df`` is returned as it is.
     """
-    root = checkpoint_dir(spark)
-    if not root:
-        return None
-    import hashlib
-
-    key = hashlib.sha256(("|".join(input_fingerprint(spark, p) for p in inputs) + params).encode()).hexdigest()[:16]
-    return f"{root.rstrip('/')}/models/{kind}-{key}"
+    return df.checkpoint(eager=True) if checkpoint_dir(df.sparkSession) else df
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -73,14 +47,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(conf).exists(hpath)
-
-
-def save_once(df: DataFrame, path: str) -> None:
-    """Write a small table to ``path`` unless something is already there; never replaces."""
-    from pyspark.errors import AnalysisException
-
-    try:
-        df.coalesce(1).write.mode("errorifexists").parquet(path)
-    except AnalysisException:
-        if not path_exists(df.sparkSession, path):
-            raise

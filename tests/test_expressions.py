@@ -87,3 +87,11 @@ def test_printed_lines(spark):
     assert row.a == "[1.5]--1.0"
     assert row.b == "The data [2.0,3.0,12669.0,1.0E7] belongs to cluster 0"
     assert row.c == "Dropped 42 word(s) totally"
+
+
+def test_text_around_a_click_object_makes_it_bad(spark):
+    # Made-up payloads: text after the object, two objects, a closing bracket, a line break in the count.
+    bad = ['{"clickCount":1} x', '{"clickCount":1}{"clickCount":2}', '{"clickCount":1}]', '{"clickCount":"4\\n"}']
+    good = ['{"clickCount":1}', ' {"clickCount":"4"} \n']
+    rows = spark.createDataFrame([(text,) for text in bad + good], "text string").select(parse_click(F.col("text")).alias("c"))
+    assert [r.c.reason for r in rows.collect()] == ["json", "json", "json", "count", None, None]

@@ -157,16 +157,10 @@ def test_written_outputs(spark, f6_folder, scratch_dir):
     assert {(r.line_no, r.reason) for r in spark.read.parquet(f"{out}/quarantine").collect()} == {(3, "width"), (4, "number")}
 
 
-def test_model_store_follows_the_training_file(spark, scratch_dir):
-    from streamtally.session import model_path, path_exists
-    from streamtally.sources.tables import table_path
-
+def test_every_call_fits_anew(spark, scratch_dir, monkeypatch):
     train = ["-3,0", "-2,0", "-1,0", "-0.5,1", "0.5,0", "1,1", "2,1", "3,1"]
     write_table(spark, scratch_dir, "train_points", [(i + 1, v) for i, v in enumerate(train)], NUMBERED_LINES_SCHEMA)
-    first = classifier.fitted_weight(spark, scratch_dir)
-    path = model_path(spark, "logistic", [table_path(scratch_dir, "train_points")], "steps=170")
-    assert path and path_exists(spark, path)
-    assert classifier.fitted_weight(spark, scratch_dir) == first
-    write_table(spark, scratch_dir, "train_points", [(i + 1, v) for i, v in enumerate(train[:-1])], NUMBERED_LINES_SCHEMA)
-    assert model_path(spark, "logistic", [table_path(scratch_dir, "train_points")], "steps=170") != path
-    assert classifier.fitted_weight(spark, scratch_dir) != first
+    fits, descend = [], classifier.lr.gradient_descent
+    monkeypatch.setattr(classifier.lr, "gradient_descent", lambda *a, **k: fits.append(1) or descend(*a, **k))
+    assert classifier.fitted_weight(spark, scratch_dir) == classifier.fitted_weight(spark, scratch_dir)
+    assert len(fits) == 2
