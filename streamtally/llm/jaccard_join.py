@@ -14,7 +14,8 @@ Signatures only find candidates. Few of the pairs in a large group are compared:
 * then all pairs that are left between components and share two signatures are compared.
 
 A 512-bit parity sketch of each set bounds the difference of a pair from below, so most pairs are
-ruled out within the join. The others are decided by their exact sets.
+ruled out within the join. For long texts, the numbers of shingles in 128 bins give a sharper bound.
+The pairs that are left are decided by their exact sets.
 
 Rules: words are runs of bytes other than ASCII white space, with A-Z lower-cased. A text with
 fewer words than a shingle is one shingle. A null text, or one without words, is linked to nothing.
@@ -78,6 +79,12 @@ def parity(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
+def bin_sizes(shingles: np.ndarray) -> np.ndarray:
+    """How many shingles fall into each of 128 bins."""
+    bins = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % 128, minlength=128)
+    return np.minimum(bins, 32767).astype(np.int16)
+
+
 def profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Per document: its number of shingles, the ``node`` of its set, sketch and signatures."""
 
@@ -86,21 +93,23 @@ def profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
         for batch in batches:
             start = 0
             for texts in byte_groups(batch.column(1)):
-                sizes, nodes, sketches, signatures = [], [], [], []
+                sizes, nodes, sketches, bins, signatures = [], [], [], [], []
                 for found in shingle_sets(texts, words):
                     sizes.append(len(found))
                     nodes.append(int(mixed(np.array([mixed(found).sum(dtype=np.uint64)])).view(np.int64)[0]) if len(found) else None)
                     sketches.append(parity(found))
+                    bins.append(bin_sizes(found))
                     signatures.append(signer.signatures(found).view(np.int64) if len(found) else np.empty(0, np.int64))
                 ends = np.cumsum([0, *map(len, signatures)])
                 columns = [batch.column(0).slice(start, len(texts)), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64())]
                 columns += [pa.array(column) for column in np.ascontiguousarray(np.array(sketches).T)]
+                columns.append(pa.array(bins, pa.list_(pa.int16())))
                 columns.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(signatures))))
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "node", *SKETCH, "signatures"])
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "node", *SKETCH, "bins", "signatures"])
                 start += len(texts)
 
     sketch = ", ".join(f"{s} long" for s in SKETCH)
-    return docs.mapInArrow(profile, f"doc_id long, n_shingles long, node long, {sketch}, signatures array<long>")
+    return docs.mapInArrow(profile, f"doc_id long, n_shingles long, node long, {sketch}, bins array<short>, signatures array<long>")
 
 
 def _near(percent: int) -> Column:
@@ -122,6 +131,10 @@ def _true_links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int,
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(texts)), sets], ["doc_id", "shingles"])
                 start += len(texts)
 
+    x, y = (nodes.select(F.col("node").alias(n), F.struct("n_shingles", "bins").alias(f"of_{n}")) for n in ("a", "b"))
+    differ = F.expr("aggregate(zip_with(of_a.bins, of_b.bins, (p, q) -> abs(int(p) - int(q))), 0, (total, n) -> total + n)")
+    possible = (100 + percent) * differ <= (100 - percent) * (F.col("of_a.n_shingles") + F.col("of_b.n_shingles"))
+    pairs = saved(pairs.join(x, "a").join(y, "b").where(possible).select("a", "b"))
     ends = saved(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "doc_id"), "node"))
     # Only texts that may be needed are shuffled, and of these only the sets.
     possible = BitFilter.of(ends, "doc_id").possible(docs, "doc_id")
@@ -145,7 +158,7 @@ def near_duplicates(
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     found = saved(profiles(docs, words, percent))
     nodes = saved(
-        found.where("node is not null").groupBy("node", "n_shingles", *SKETCH).agg(F.min("doc_id").alias("doc_id"))
+        found.where("node is not null").groupBy("node", "n_shingles", *SKETCH, "bins").agg(F.min("doc_id").alias("doc_id"))
     )
     signed = found.select("node", F.explode("signatures").alias("signature"))
     shared = signed.groupBy("signature").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
@@ -166,7 +179,7 @@ def near_duplicates(
         if not groups.head(1):
             break  # every group lies within one component
         members = saved(members.join(groups.select("signature"), "signature"))
-        info = labels.join(nodes, "node")
+        info = labels.join(nodes.drop("bins", "doc_id"), "node")
         if turn < PIVOT_ROUNDS:
             large = groups.where(F.col("size") >= LARGE_GROUP)
             met = members.join(large, "signature").select("node", "pivot").where("node <> pivot").distinct()
