@@ -1,10 +1,11 @@
 """Similarity join on word shingles with partition signatures (PartEnum), and its components.
 
 The texts' shingle sets are put into bands of similar size. Two linked sets of a band differ in at
-most ``k`` shingles. With the hash domain of shingles cut into ``k + 3`` partitions, they therefore
-agree on at least three partitions. Each partition that isn't empty gives a signature, and so do the
-empty ones of a set that has more than one. So linked sets share two signatures or more. A set also
-signs the next band, as its partner may be a little larger.
+most ``k`` shingles. With the hash domain of shingles cut into ``k + s`` partitions, they therefore
+agree on at least ``s`` partitions. Each partition that isn't empty gives a signature, and so do the
+empty ones of a set that has more than ``s - 2``. So linked sets share two signatures or more. As ``s``
+grows with ``k``, long sets rarely sign empty partitions, which unrelated texts have in common. A set
+also signs the next band, as its partner may be a little larger.
 
 Signatures only find candidates. Few of the pairs in a large group are compared:
 
@@ -61,14 +62,15 @@ class Signer:
         for band in (own, own + 1):
             # 100 * (a + b - d) >= percent * (a + b + d), for sizes a and b and difference d
             most = (100 - self.percent) * 2 * self.tops[band] // (100 + self.percent)
-            parts = np.uint64(most + 3)
+            spare = 3 + most // 8
+            parts = np.uint64(most + spare)
             part = (shingles % parts).astype(np.int64)
             order = np.argsort(part, kind="stable")
             filled, starts = np.unique(part[order], return_index=True)
             sums = np.add.reduceat(mixed(shingles[order]), starts)
             found.append(mixed(sums + mixed(filled + band * 1_000_003)))
             empty = np.setdiff1d(np.arange(int(parts)), filled)
-            if len(empty) > 1:
+            if len(empty) > spare - 2:
                 found.append(mixed(mixed(empty + band * 1_000_003) + np.uint64(1)))
         return np.concatenate(found)
 
