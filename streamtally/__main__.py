@@ -7,7 +7,7 @@
 For ``run`` the input folder holds one Parquet table per input (see
 ``streamtally.sources.tables``) and the output path must not exist yet. For ``stream`` the
 input folder receives Parquet files in the layout of the job's table (text files for
-``landed_word_counts``); progress is kept in the checkpoint folder.
+``landed_word_counts``, the output of ``batch_counts_stream`` for ``running_totals_stream``); progress is kept in the checkpoint folder.
 """
 
 from __future__ import annotations
@@ -42,6 +42,10 @@ STREAMS = {
     "event_time_word_counts": "socket_lines",
     "socket_line_archive": "socket_lines",
     "batch_counts_stream": "socket_lines",
+    "sliding_word_rows_table": "socket_lines",
+    "sql_word_counts": "socket_lines",
+    "blocklist_counts": "socket_lines",
+    "running_totals_stream": None,
     "clicks": "topic_records",
     "chat_message_counts": "topic_records",
     "chat_word_counts": "topic_records",
@@ -50,16 +54,21 @@ STREAMS = {
 }
 
 
-def start_stream(spark, name: str, source: str, out: str, checkpoint: str, trigger: dict, max_files: int | None):
+def start_stream(spark, name: str, source: str, out: str, checkpoint: str, trigger: dict, max_files: int | None,
+                 blocklist: str | None = None):
     """Start streaming job ``name`` reading ``source``; returns its queries."""
     from .sources.streams import table_stream
     from .streaming import jobs as sj
 
     if name == "landed_word_counts":
         return [sj.landed_word_counts(spark, source, out, checkpoint, max_files_per_trigger=max_files, trigger=trigger)]
+    if name == "running_totals_stream":
+        return [sj.running_totals_stream(spark, source, out, checkpoint, trigger=trigger)]
     stream = table_stream(spark, source, STREAMS[name], max_files_per_trigger=max_files)
     if name == "clicks":
         return list(sj.click_streams(stream, out, checkpoint, trigger=trigger))
+    if name == "blocklist_counts":
+        return [sj.blocklist_counts(stream, spark.read.parquet(blocklist), out, checkpoint, trigger=trigger)]
     return [getattr(sj, name)(stream, out, checkpoint, trigger=trigger)]
 
 
@@ -80,14 +89,17 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--once", action="store_true", help="process what is there, then stop")
     stream.add_argument("--seconds", type=int, default=5, help="trigger interval")
     stream.add_argument("--max-files", type=int, default=None, help="files per micro-batch")
+    stream.add_argument("--blocklist", help="Parquet table with the column word, for blocklist_counts")
     args = parser.parse_args(argv)
+    if args.command == "stream" and args.job == "blocklist_counts" and not args.blocklist:
+        parser.error("blocklist_counts needs --blocklist")
 
     if args.command == "stream":
         from pyspark.sql import SparkSession
 
         spark = SparkSession.builder.appName(f"streamtally-{args.job}").getOrCreate()
         trigger = {"availableNow": True} if args.once else {"processingTime": f"{args.seconds} seconds"}
-        for query in start_stream(spark, args.job, args.source, args.out, args.checkpoint, trigger, args.max_files):
+        for query in start_stream(spark, args.job, args.source, args.out, args.checkpoint, trigger, args.max_files, args.blocklist):
             query.awaitTermination()
         return 0
 

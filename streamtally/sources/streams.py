@@ -45,32 +45,33 @@ def socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
     return raw.select(F.col("timestamp").alias("ts"), "value")
 
 
-def kafka_stream(
-    spark: SparkSession,
+def kafka_options(
     bootstrap_servers: str,
     topics: str,
     group_id: str | None = None,
-    starting_offsets: str = "earliest",
+    starting_offsets: str | None = None,
     max_offsets_per_trigger: int | None = None,
     min_partitions: int | None = None,
-) -> DataFrame:
-    """Records of ``topics`` (comma-separated) with the message-source columns.
-
-    Without ``group_id`` the reader works as a direct consumer; offsets always live in the
-    query's checkpoint.
+) -> dict[str, str]:
+    """Reader options for ``topics`` (comma-separated); see ``kafka_stream``."""
+    options = {
+        "kafka.bootstrap.servers": bootstrap_servers,
+        "subscribe": topics,
+        "startingOffsets": starting_offsets or ("earliest" if group_id else "latest"),
+        "kafka.group.id": group_id,
+        "maxOffsetsPerTrigger": max_offsets_per_trigger,
+        "minPartitions": min_partitions,
+    }
+    return {name: str(value) for name, value in options.items() if value}
+
+
+def kafka_stream(spark: SparkSession, bootstrap_servers: str, topics: str, **options) -> DataFrame:
+    """Records of ``topics`` with the message-source columns; ``options`` as in ``kafka_options``.
+
+    Without ``group_id`` the reader works as a direct consumer and starts at the latest offsets;
+    with one it starts at the earliest. Later starts resume from the query's checkpoint.
     """
-    reader = (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("subscribe", topics)
-        .option("startingOffsets", starting_offsets)
-    )
-    if group_id:
-        reader = reader.option("kafka.group.id", group_id)
-    if max_offsets_per_trigger:
-        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
-    if min_partitions:
-        reader = reader.option("minPartitions", min_partitions)
+    reader = spark.readStream.format("kafka").options(**kafka_options(bootstrap_servers, topics, **options))
     return reader.load().select("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
 
 

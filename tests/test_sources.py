@@ -26,6 +26,16 @@ def test_kafka_reader_needs_its_connector(spark):
         assert df.columns == [f.name for f in TOPIC_RECORDS_SCHEMA]
 
 
+def test_kafka_options():
+    assert streams.kafka_options("broker:9092", "a,b") == {
+        "kafka.bootstrap.servers": "broker:9092", "subscribe": "a,b", "startingOffsets": "latest",
+    }
+    assert streams.kafka_options("broker:9092", "a", "counts", max_offsets_per_trigger=500, min_partitions=8) == {
+        "kafka.bootstrap.servers": "broker:9092", "subscribe": "a", "startingOffsets": "earliest",
+        "kafka.group.id": "counts", "maxOffsetsPerTrigger": "500", "minPartitions": "8",
+    }
+
+
 def test_table_stream_uses_declared_schema(spark, data_root):
     df = streams.table_stream(spark, os.path.join(data_root, "sf0.001"), "socket_lines")
     assert df.isStreaming and df.schema == SOCKET_LINES_SCHEMA
