@@ -121,7 +121,8 @@ class PrefixCounter:
                     last.append(token)
                     counts.append(counts[start] + 1)
                     break
-            self.tables[data.decode()] = bytes(counts) if counts[-1] < 256 else tuple(counts)
+            # A longer prefix can have fewer tokens, so the last count need not be the highest.
+            self.tables[data.decode()] = bytes(counts) if max(counts) < 256 else tuple(counts)
             before = data
         if len(known) > MAX_PAIRS:
             known.clear()

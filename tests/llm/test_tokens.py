@@ -35,6 +35,16 @@ def test_every_prefix_has_the_count_of_the_cut_text(byte_spec):
         assert counts[table.fit(5)] <= 5
 
 
+def test_counts_that_fall_as_a_run_grows(byte_spec):
+    library, counter = Tokenizer.from_str(byte_spec), token_counts.PrefixCounter(byte_spec)
+    for text in ("=" * 16192, "*" * 8128):
+        counts = counter.read([text])[0]
+        highest = max(range(len(text) + 1), key=counts.at)
+        assert counts.at(highest) > 255 > counts.at(len(text))
+        for n in (highest, len(text)):
+            assert counts.at(n) == len(library.encode(text[:n], add_special_tokens=False).ids)
+
+
 def test_token_counts_of_documents(spark, byte_spec):
     texts = TEXTS + SPECIAL + ODD_TEXTS
     rows = {r.doc_id: r for r in token_counts.token_counts(documents(spark, texts), byte_spec, 5).collect()}
