@@ -38,6 +38,18 @@ TEMPLATES = [
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0 Universal."),
     ("proprietary", "Copyright. All rights reserved. No part of this work may be reproduced without written permission."),
+    # short forms
+    ("MIT", "MIT License"),
+    ("Apache-2.0", "Apache License 2.0"),
+    ("GPL-3.0", "GNU GPL v3"),
+    ("GPL-3.0", "GNU General Public License v3.0"),
+    ("BSD-3-Clause", "BSD 3-Clause License"),
+    ("MPL-2.0", "Mozilla Public License 2.0"),
+    ("CC-BY-4.0", "CC BY 4.0"),
+    ("CC-BY-NC-4.0", "CC BY-NC 4.0"),
+    ("CC0-1.0", "CC0 1.0"),
+    ("proprietary", "All rights reserved."),
+    ("proprietary", "Copyright (c). All rights reserved."),
 ]
 #: Made-up paragraphs without a licence, some about licences and rights.
 OTHER = [
