@@ -1,15 +1,19 @@
 """Find licence notices: a trained paragraph classifier, confirmed by comparison with templates.
 
-Every paragraph (line) is turned into hashed one- and two-word terms and given to a multinomial
-logistic regression over the licence families and an ``unknown`` class. The probability that a
-family needs is calibrated on paragraphs without a licence. A prediction stands only if the
-paragraph also holds most of the words of one of the family's templates.
-
-Rules: a null or empty text has no paragraphs and no licence.
+A paragraph is a line, or neighbouring lines over which a notice may be wrapped. It is turned into
+hashed one- and two-word terms and given to a multinomial logistic regression over the licence
+families and an ``unknown`` class. The probability that a family needs is calibrated on paragraphs
+without a licence. A prediction stands only if the paragraph also holds most of the words of one of
+the family's templates. That is cheaper to test, so only paragraphs that do are classified.
+
+Rules: a null or empty text has no paragraphs and no licence. Lines without words are passed over.
+Notices of one family in a text share no line; of two that would, the one that ends first counts.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram
@@ -73,6 +77,23 @@ OTHER = [
 TERMS = 1 << 12
 #: Share of a template's words that a paragraph must hold.
 MIN_OVERLAP = 0.8
+#: Words of templates that are frequent in other texts, too.
+FREQUENT = {"under", "mit"}
+#: Words of the longest template: how far a wrapped notice reaches.
+REACH = max(len(re.findall(r"[^\W_]+", template)) for _, template in TEMPLATES)
+
+
+def _cues() -> list[str]:
+    """Words of which every paragraph that holds a template has at least one.
+
+    Of each template, these are one more than a paragraph may lack.
+    """
+    cues = set()
+    for _, template in TEMPLATES:
+        words = sorted(set(re.findall(r"[^\W_]+", template.lower())), key=lambda word: (word in FREQUENT, -len(word), word))
+        lacking = sum(len(words) - n >= MIN_OVERLAP * len(words) for n in range(1, len(words)))
+        cues.update(words[: lacking + 1])
+    return sorted(cues)
 
 
 def _words(paragraph: Column) -> Column:
@@ -106,25 +127,68 @@ class LicenceModel:
         return scored.withColumn("chances", vector_to_array("probability")).drop("features", "rawPrediction", "probability", "prediction")
 
 
+def _paragraphs(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Lines and joined lines that have a cue: ``doc_id``, ``text_number``, ``first``, ``last``, ``words``.
+
+    ``last`` is exclusive. ``head`` and ``tail`` are the numbers of words from the first and the last
+    line. Of these two, joined lines have only the ``REACH`` words next to the lines between them.
+    """
+    cues = _cues()
+    text = F.coalesce(F.col(text_column), F.lit(""))
+    any_cue = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(cues)})(?![\p{{L}}\p{{N}}])"
+    lines = F.filter(F.transform(F.split(text, "\n"), _words), lambda words: F.size(words) > 0)
+    out = docs.where(F.lower(text).rlike(any_cue)).select(F.col(id_column).alias("doc_id"), lines.alias("lines"))
+    out = out.withColumn("text_number", F.monotonically_increasing_id())
+    out = out.withColumn("cued", F.transform("lines", lambda words: F.arrays_overlap(words, F.array(*map(F.lit, cues)))))
+    opens = F.expr("flatten(transform(lines, words -> transform(words, (word, i) -> i = 0)))")
+    out = out.withColumn("all_words", F.flatten("lines")).withColumn("opens", opens).drop("lines")
+    # Where each line starts among all words, and where the last one ends.
+    starts = "array_compact(transform(opens, (open, i) -> if(open, i, null)))"
+    out = out.withColumn("starts", F.expr(f"concat({starts}, array(size(opens)))")).drop("opens")
+    near = f"get(starts, last - 1) - get(starts, first + 1) <= {REACH} and array_contains(slice(cued, first + 1, last - first), true)"
+    lasts = f"filter(sequence(first + 1, least(first + 2 + {REACH}, size(cued))), last -> {near})"
+    head = f"if(last = first + 1, get(starts, last) - start, least(get(starts, first + 1) - start, {REACH}))"
+    tail = f"if(last = first + 1, 0, least(get(starts, last) - get(starts, last - 1), {REACH}))"
+    place = f"named_struct('first', first, 'last', last, 'head', {head}, 'tail', {tail})"
+    places = f"flatten(transform(slice(starts, 1, size(cued)), (start, first) -> transform({lasts}, last -> {place})))"
+    begin = "get(starts, p.first + 1) - p.head"
+    end = "if(p.tail = 0, get(starts, p.last), get(starts, p.last - 1) + p.tail)"
+    words = f"slice(all_words, {begin} + 1, {end} - ({begin}))"
+    out = out.withColumn("places", F.expr(places))
+    paragraphs = F.expr(f"transform(places, p -> struct(p.first, p.last, p.head, p.tail, {words} as words))")
+    return out.select("doc_id", "text_number", F.inline(paragraphs))
+
+
+def _held_families() -> Column:
+    """The families of the templates that a paragraph holds, but not without its first or last line."""
+    templates = F.array(*[F.struct(F.lit(family).alias("family"), F.array_distinct(_words(F.lit(text))).alias("words")) for family, text in TEMPLATES])
+    words, size = F.col("words"), F.size("words")
+
+    def holds(template: Column, part: Column) -> Column:
+        return F.size(F.array_intersect(template["words"], part)) >= MIN_OVERLAP * F.size(template["words"])
+
+    def held(template: Column) -> Column:
+        later, earlier = F.slice(words, F.col("head") + 1, size - F.col("head")), F.slice(words, 1, size - F.col("tail"))
+        return holds(template, words) & ((F.col("tail") == 0) | ~(holds(template, later) | holds(template, earlier)))
+
+    return F.transform(F.filter(templates, held), lambda template: template["family"])
+
+
 def licence_notices(docs: DataFrame, model: LicenceModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per confirmed notice: ``doc_id``, ``family``, ``chance`` and its ``words``."""
-    text = F.coalesce(F.col(text_column), F.lit(""))
-    paragraphs = docs.select(F.col(id_column).alias("doc_id"), F.explode(F.split(text, "\n")).alias("line")).where("line <> ''")
-    scored = model.scored(paragraphs.select("doc_id", _words(F.col("line")).alias("words")))
+    paragraphs = _paragraphs(docs, id_column, text_column).withColumn("held", _held_families()).where(F.size("held") > 0)
     # Row numbers keep the filter above the classifier, which would otherwise run for it once more.
-    scored = scored.withColumn("number", F.monotonically_increasing_id())
+    scored = model.scored(paragraphs.drop("head", "tail")).withColumn("number", F.monotonically_increasing_id())
     chance = F.array_max(F.slice("chances", 2, len(model.families)))
     found = scored.withColumn("chance", chance).where((F.col("chance") >= model.needed) & (F.col("number") >= 0))
     found = found.withColumn("family", F.array(*map(F.lit, model.families))[(F.array_position("chances", F.col("chance")) - 1).cast("int")])
-
-    def holds(template: str) -> Column:
-        words = F.array_distinct(_words(F.lit(template)))
-        return F.size(F.array_intersect(words, F.col("words"))) >= MIN_OVERLAP * F.size(words)
-
-    confirmed = F.lit(False)
-    for family, template in TEMPLATES:
-        confirmed = confirmed | ((F.col("family") == family) & holds(template))
-    return found.where(confirmed).select("doc_id", "family", "chance", "words")
+    confirmed = found.where(F.array_contains("held", F.col("family")))
+    # By their ends, and the shortest first: each notice that shares no line with the one before it.
+    notice = F.struct("last", (-F.col("first")).alias("back"), "chance", "words")
+    by_text = confirmed.groupBy("doc_id", "text_number", "family").agg(F.array_sort(F.collect_list(notice)).alias("found"))
+    apart = "coalesce(get(kept, size(kept) - 1).last, 0) <= -notice.back"
+    kept = f"aggregate(found, slice(found, 1, 0), (kept, notice) -> if({apart}, concat(kept, array(notice)), kept))"
+    return by_text.select("doc_id", "family", F.inline(F.expr(kept))).select("doc_id", "family", "chance", "words")
 
 
 def licence_report(docs: DataFrame, model: LicenceModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
