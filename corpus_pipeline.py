@@ -15,7 +15,7 @@ from streamtally.llm.tables import documents, saved
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
+    """Drop the documents that the quality rules reject, and the boilerplate lines of the others."""
     return quality_rules.keep_good(docs)
 
 

@@ -2,8 +2,8 @@
 
 Per document: counts of words, symbols, repeated lines and words in repeated three-word windows.
 Across documents: every line is normalised and hashed, and the distinct texts of a host that hold
-it are counted (copies of one text count once). Lines above the limit are boilerplate; a document
-of which too little remains without them is rejected.
+it are counted (copies of one text count once). Lines above the limit are boilerplate: they are taken
+out of the texts, and a document of which too little remains without them is rejected.
 
 Rules: words are runs of characters other than space and ASCII control white space. A null text
 has no words, and documents without words fail the base rule. A null host counts as ``""``.
@@ -31,6 +31,10 @@ MIN_REST = 0.3
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
+def _line_key(line: Column) -> Column:
+    return F.xxhash64(F.lower(F.btrim(line, F.lit(SPACES))))
+
+
 def _words(text: Column) -> Column:
     for space in SPACES[1:]:
         text = F.replace(text, F.lit(space), F.lit(" "))
@@ -56,9 +60,7 @@ def measured(docs: DataFrame, text_column: str) -> DataFrame:
     """``docs`` without the text, with ``MEASURES`` and ``lines``: key and length of each line."""
     text = F.col(text_column)
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")
-    key = lambda line: F.struct(
-        F.xxhash64(F.lower(F.btrim(line, F.lit(SPACES)))).alias("key"), F.char_length(line).alias("chars")
-    )
+    key = lambda line: F.struct(_line_key(line).alias("key"), F.char_length(line).alias("chars"))
     rest = [c for c in docs.columns if c != text_column]
     out = docs.withColumn("words", _words(text)).withColumn("raw_lines", lines)
     out = out.select(
@@ -105,7 +107,7 @@ def boilerplate_lines(measures: DataFrame) -> DataFrame:
 
 
 def with_verdict(measures: DataFrame) -> DataFrame:
-    """``measures`` with ``base_failed`` and ``kept``."""
+    """``measures`` with ``base_failed``, ``kept`` and the host's ``frequent`` lines (null: none)."""
     frequent = saved(boilerplate_lines(measures))
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     chars = lambda lines: F.aggregate(lines, F.lit(0).cast("long"), lambda total, line: total + line["chars"])
@@ -115,7 +117,7 @@ def with_verdict(measures: DataFrame) -> DataFrame:
         measures.join(frequent, "host", "left")
         .withColumn("base_failed", base_failed)
         .withColumn("kept", ~base_failed & ~depleted)
-        .drop("lines", "frequent")
+        .drop("lines")
     )
 
 
@@ -131,8 +133,11 @@ def quality_report(docs: DataFrame, id_column: str = "doc_id", text_column: str
     return with_verdict(measures).select("doc_id", *MEASURES, "base_failed", "kept")
 
 
-def keep_good(docs: DataFrame, text_column: str = "text", host_column: str = "source") -> DataFrame:
-    """The rows of ``docs`` that pass, with all their columns."""
+def keep_good(docs: DataFrame, text_column: str = "text", host_column: str = "source", length_column: str = "n_chars") -> DataFrame:
+    """The rows of ``docs`` that pass, with all their columns, and texts without boilerplate lines.
+
+    ``length_column``, if there is one, has the length of the text that is left.
+    """
     rows = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
         F.coalesce(F.col(host_column), F.lit("")).alias("host"),
@@ -140,8 +145,11 @@ def keep_good(docs: DataFrame, text_column: str = "text", host_column: str = "so
     )
     # Row numbers keep the filter above the measures, which it would otherwise compute once more
     # for each time that the verdict refers to them.
-    judged = with_verdict(measured(rows, "text")).select("row", "kept", F.monotonically_increasing_id().alias("number"))
-    return judged.where("kept and number >= 0").select("row.*")
+    judged = with_verdict(measured(rows, "text")).select("row", "kept", "frequent", F.monotonically_increasing_id().alias("number"))
+    own = F.filter(F.split(F.col("row")[text_column], "\n"), lambda line: ~F.array_contains("frequent", _line_key(line)))
+    left = judged.where("kept and number >= 0").withColumn("left", F.when(F.col("frequent").isNotNull(), F.array_join(own, "\n")))
+    new = {text_column: F.col("left"), length_column: F.char_length("left").cast("long")}
+    return left.select(*[F.coalesce(new.get(c, F.lit(None)), F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

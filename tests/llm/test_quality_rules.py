@@ -42,6 +42,15 @@ def test_documents_made_of_a_hosts_boilerplate_go(spark):
     assert {r.doc_id for r in kept.collect()} == set(range(100)) | {500}
 
 
+def test_boilerplate_lines_leave_the_texts_that_stay(spark):
+    own = [" ".join(f"w{d}x{i}" for i in range(60)) for d in range(50)]
+    docs = documents(spark, [f"Home | About\n\n{text}\n HOME | about \r\nend é {d}\n" for d, text in enumerate(own)])
+    other = documents(spark, [f"Home | About\n{own[0]}"], 500, source="b")
+    rows = {r.doc_id: (r.text, r.n_chars) for r in quality_rules.keep_good(docs.union(other)).collect()}
+    left = {d: f"\n{text}\nend é {d}\n" for d, text in enumerate(own)} | {500: f"Home | About\n{own[0]}"}
+    assert rows == {d: (text, len(text)) for d, text in left.items()}
+
+
 def test_copies_of_one_text_are_not_boilerplate(spark):
     text = " ".join(f"w{i}" for i in range(60))
     docs = documents(spark, [text] * 80 + [f"{i} {text}" for i in range(20)])
