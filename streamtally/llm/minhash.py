@@ -33,7 +33,7 @@ from streamtally.llm.tables import documents, saved
 HASHES, BANDS, ROWS = 128, 25, 5
 SPREAD = 5
 SHINGLE_WORDS, PERCENT = 5, 85
-PIVOT_ROUNDS = 3
+PIVOT_ROUNDS = 2
 
 #: Two planes of 128 bits: the lowest bit of each minimum, and the one above it.
 PLANES = ["low0", "low1", "high0", "high1"]

@@ -98,19 +98,35 @@ def features(texts: list[bytes], max_words: int) -> Features:
     return Features(np.concatenate(runs), np.concatenate(places), np.bincount(text, minlength=len(texts)))
 
 
-def bucket_counts(texts: DataFrame, max_words: int, buckets: int) -> np.ndarray:
-    """How many features of the column ``text`` fall into each bucket."""
+def bucketed(docs: DataFrame, max_words: int, buckets: int) -> DataFrame:
+    """``doc_id``, ``n_words`` and the ``buckets`` of all features of each row of ``docs``."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start = 0
+            for group in byte_groups(batch.column(1), 4_000_000):
+                found = features(group.cast(pa.binary()).to_pylist(), max_words)
+                order = np.argsort(found.text, kind="stable")
+                ends = np.cumsum(np.append(0, np.bincount(found.text, minlength=len(group))))
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array((found.crc[order] % buckets).astype(np.int32)))
+                columns = [batch.column(0).slice(start, len(group)), pa.array(found.n_words), lists]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "buckets"])
+                start += len(group)
+
+    return docs.select("doc_id", "text").mapInArrow(scan, "doc_id long, n_words long, buckets array<int>")
+
+
+def bucket_counts(found: DataFrame, buckets: int) -> np.ndarray:
+    """How many features fall into each bucket."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(buckets, np.int64)
         for batch in batches:
-            for group in byte_groups(batch.column(0)):
-                found = features(group.cast(pa.binary()).to_pylist(), max_words)
-                total += np.bincount(found.crc % buckets, minlength=buckets)
+            total += np.bincount(batch.column(0).flatten(), minlength=buckets)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
 
-    counted = texts.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    counted = found.select("buckets").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
     totals = np.zeros(buckets, np.int64)
     for bucket, n in counted.collect():  # one row per bucket at most
         totals[bucket] = n
@@ -123,23 +139,19 @@ def bucket_gains(target: np.ndarray, corpus: np.ndarray) -> np.ndarray:
     return np.floor(1000 * np.log((t + 1) * (s.sum() + size) / ((s + 1) * (t.sum() + size)))).astype(np.int64)
 
 
-def weighted(docs: DataFrame, gains: np.ndarray, max_words: int) -> DataFrame:
-    """``doc_id``, ``n_words``, ``n_features`` and ``weight`` of each row of ``docs``."""
+def weighted(found: DataFrame, gains: np.ndarray) -> DataFrame:
+    """``doc_id``, ``n_words``, ``n_features`` and ``weight`` of each row: the mean gain of its buckets."""
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            start = 0
-            for group in byte_groups(batch.column(1)):
-                found = features(group.cast(pa.binary()).to_pylist(), max_words)
-                n = np.bincount(found.text, minlength=len(group))
-                total = np.zeros(len(group), np.int64)
-                np.add.at(total, found.text, gains[found.crc % len(gains)])
-                columns = [pa.array(c, pa.int64()) for c in (found.n_words, n, total // np.maximum(n, 1))]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(group)), *columns], names)
-                start += len(group)
+            sums = np.append(0, np.cumsum(gains[batch.column(2).flatten()]))
+            n = batch.column(2).value_lengths().to_numpy()
+            ends = np.cumsum(n)
+            weight = (sums[ends] - sums[ends - n]) // np.maximum(n, 1)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(n, pa.int64()), pa.array(weight)], names)
 
     names = ["doc_id", "n_words", "n_features", "weight"]
-    return docs.select("doc_id", "text").mapInArrow(weigh, "doc_id long, n_words long, n_features long, weight long")
+    return found.mapInArrow(weigh, "doc_id long, n_words long, n_features long, weight long")
 
 
 def resampled(
@@ -153,11 +165,14 @@ def resampled(
     """
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     target = target.select(F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    gains = bucket_gains(bucket_counts(target, max_words, buckets), bucket_counts(docs, max_words, buckets))
+    # Texts are scanned once; their buckets take less room than they do.
+    found = saved(bucketed(docs, max_words, buckets))
+    aims = bucketed(target.withColumn("doc_id", F.lit(0).cast("long")), max_words, buckets)
+    gains = bucket_gains(bucket_counts(aims, buckets), bucket_counts(found, buckets))
     key = F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), 256)
     uniform = (F.conv(F.substring(key, 1, 8), 16, 10).cast("long") + F.lit(0.5)) / F.lit(4294967296)
     noise = F.floor(F.lit(-1000) * F.log(-F.log(uniform)))
-    scored = saved(weighted(docs, gains, max_words).withColumn("score", F.col("weight") + noise))
+    scored = saved(weighted(found, gains).withColumn("score", F.col("weight") + noise))
     able = scored.where(F.col("n_words") >= min_words)
     drawn = percent * able.count() // 100
     order = [F.col("score").desc(), F.col("doc_id").asc_nulls_last(), F.col("weight").desc()]
