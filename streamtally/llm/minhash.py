@@ -5,7 +5,9 @@ similar. Groups of ``ROWS`` minima are band keys; at a similarity of 0.85, a pai
 ``BANDS`` keys once in two million times. Of each minimum only ``2`` bits are kept, packed into bit
 planes, so a pair's similarity can be estimated with a few bit counts. Minima that differ agree in
 these bits by chance once in four times, and the estimate is corrected for that. Pairs whose estimate is
-more than ``SPREAD`` standard deviations too low are ruled out; the others are decided by their full sets.
+more than ``SPREAD`` standard deviations too low are ruled out. So are those whose sets differ too much by a
+512-bit parity sketch, which never overstates the difference: it settles the many copies of one text that
+are nearly, but not quite, similar enough. The others are decided by their full sets.
 
 A frequent key never leads to all pairs of its group at once. Equal sets are one node. In the first
 rounds a node is compared with one random member of its group, and links join components, so that a
@@ -27,6 +29,7 @@ from pyspark.sql import functions as F
 
 from streamtally.llm.bit_filter import BitFilter
 from streamtally.llm.components import components
+from streamtally.llm.jaccard_join import SKETCH, parity
 from streamtally.llm.shingles import byte_groups, mixed, shingle_sets
 from streamtally.llm.tables import documents, saved
 
@@ -37,6 +40,7 @@ PIVOT_ROUNDS = 2
 
 #: Two planes of 128 bits: the lowest bit of each minimum, and the one above it.
 PLANES = ["low0", "low1", "high0", "high1"]
+SIGNATURE = [*PLANES, *SKETCH]
 _FACTORS = (mixed(np.arange(1, HASHES + 1)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _OFFSETS = (mixed(np.arange(HASHES + 1, 2 * HASHES + 1)) >> np.uint64(32)).astype(np.uint32)
 
@@ -72,7 +76,7 @@ def profiles(docs: DataFrame, words: int) -> DataFrame:
                 sizes = np.array([len(s) for s in sets])
                 has = np.flatnonzero(sizes)
                 nodes, planes = np.zeros(len(sets), np.int64), np.zeros((len(sets), len(PLANES)), np.int64)
-                keys = np.empty((0, BANDS), np.int64)
+                keys, sketches = np.empty((0, BANDS), np.int64), np.array([parity(s) for s in sets])
                 if len(has):
                     full = [sets[i] for i in has]
                     nodes[has] = mixed(np.array([mixed(s).sum(dtype=np.uint64) for s in full])).view(np.int64)
@@ -80,13 +84,13 @@ def profiles(docs: DataFrame, words: int) -> DataFrame:
                     planes[has], keys = packed(found), band_keys(found)
                 ends = np.cumsum(np.append(0, np.where(sizes > 0, BANDS, 0)))
                 columns = [batch.column(0).slice(start, len(texts)), pa.array(sizes, pa.int64()), pa.array(nodes, mask=sizes == 0)]
-                columns += [pa.array(np.ascontiguousarray(plane)) for plane in planes.T]
+                columns += [pa.array(np.ascontiguousarray(part)) for part in np.hstack([planes, sketches]).T]
                 columns.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.ravel())))
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "node", *PLANES, "keys"])
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "node", *SIGNATURE, "keys"])
                 start += len(texts)
 
-    planes = ", ".join(f"{p} long" for p in PLANES)
-    return docs.mapInArrow(profile, f"doc_id long, n_shingles long, node long, {planes}, keys array<long>")
+    signature = ", ".join(f"{part} long" for part in SIGNATURE)
+    return docs.mapInArrow(profile, f"doc_id long, n_shingles long, node long, {signature}, keys array<long>")
 
 
 def estimate(x: str, y: str) -> Column:
@@ -101,7 +105,9 @@ def likely(x: str, y: str, percent: int) -> Column:
     agree = 0.25 + 0.75 * percent / 100
     lowest = percent / 100 - SPREAD * (agree * (1 - agree) / HASHES) ** 0.5 / 0.75
     a, b = F.col(f"{x}.n_shingles"), F.col(f"{y}.n_shingles")
-    return (100 * F.least(a, b) >= percent * F.greatest(a, b)) & (estimate(x, y) >= lowest)
+    differ = sum(F.bit_count(F.col(f"{x}.{part}").bitwiseXOR(F.col(f"{y}.{part}"))) for part in SKETCH)
+    fits = (100 * F.least(a, b) >= percent * F.greatest(a, b)) & ((100 + percent) * differ <= (100 - percent) * (a + b))
+    return fits & (estimate(x, y) >= lowest)
 
 
 def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -144,7 +150,7 @@ def near_duplicates(
     """
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     found = saved(profiles(docs, words))
-    nodes = saved(found.where("node is not null").groupBy("node", "n_shingles", *PLANES).agg(F.min("doc_id").alias("doc_id")))
+    nodes = saved(found.where("node is not null").groupBy("node", "n_shingles", *SIGNATURE).agg(F.min("doc_id").alias("doc_id")))
     keyed = found.where("node is not null").select("node", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     # Only keys that several nodes have are shuffled again.
