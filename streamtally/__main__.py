@@ -7,7 +7,9 @@
 For ``run`` the input folder holds one Parquet table per input (see
 ``streamtally.sources.tables``) and the output path must not exist yet. For ``stream`` the
 input folder receives Parquet files in the layout of the job's table (text files for
-``landed_word_counts``, the output of ``batch_counts_stream`` for ``running_totals_stream``); progress is kept in the checkpoint folder.
+``landed_word_counts``, the output of ``socket_word_counts`` for ``running_totals_stream``); progress is
+kept in the checkpoint folder. The output holds what each micro-batch added; ``streamtally.streaming.jobs`` has
+the functions that merge it (``stored_sums``, ``stored_totals``, ``stored_dropped_totals``, ``stored_lines``).
 """
 
 from __future__ import annotations
@@ -17,8 +19,9 @@ import inspect
 import sys
 
 from .plans import classifier, clustering, documents, landed_files, message_log, socket_feed
+from .streaming import replay
 
-MODULES = [socket_feed, message_log, landed_files, classifier, clustering, documents]
+MODULES = [socket_feed, message_log, landed_files, classifier, clustering, documents, replay]
 
 
 def jobs() -> dict:
@@ -30,7 +33,7 @@ def jobs() -> dict:
                 continue
             params = list(inspect.signature(fn).parameters)
             if params[:2] == ["spark", "folder"] and not name.startswith("write_") and name not in {
-                "fitted_trace", "fitted_weight", "fitted_centres", "copy_text_files",
+                "fitted_trace", "fitted_weight", "fitted_centres", "copy_text_files", "replayed",
             }:
                 found[name] = fn
     return dict(sorted(found.items()))
@@ -41,7 +44,6 @@ STREAMS = {
     "sliding_word_counts": "socket_lines",
     "event_time_word_counts": "socket_lines",
     "socket_line_archive": "socket_lines",
-    "batch_counts_stream": "socket_lines",
     "sliding_word_rows_table": "socket_lines",
     "sql_word_counts": "socket_lines",
     "blocklist_counts": "socket_lines",
@@ -55,7 +57,7 @@ STREAMS = {
 
 
 def start_stream(spark, name: str, source: str, out: str, checkpoint: str, trigger: dict, max_files: int | None,
-                 blocklist: str | None = None):
+                 blocklist: str | None = None, statement: str | None = None):
     """Start streaming job ``name`` reading ``source``; returns its queries."""
     from .sources.streams import table_stream
     from .streaming import jobs as sj
@@ -69,6 +71,8 @@ def start_stream(spark, name: str, source: str, out: str, checkpoint: str, trigg
         return list(sj.click_streams(stream, out, checkpoint, trigger=trigger))
     if name == "blocklist_counts":
         return [sj.blocklist_counts(stream, spark.read.parquet(blocklist), out, checkpoint, trigger=trigger)]
+    if name == "sql_word_counts" and statement:
+        return [sj.sql_word_counts(stream, out, checkpoint, statement, trigger=trigger)]
     return [getattr(sj, name)(stream, out, checkpoint, trigger=trigger)]
 
 
@@ -89,6 +93,7 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--once", action="store_true", help="process what is there, then stop")
     stream.add_argument("--seconds", type=int, default=5, help="trigger interval")
     stream.add_argument("--max-files", type=int, default=None, help="files per micro-batch")
+    stream.add_argument("--statement", help="SQL over records(word), for sql_word_counts")
     stream.add_argument("--blocklist", help="Parquet table with the column word, for blocklist_counts")
     args = parser.parse_args(argv)
     if args.command == "stream" and args.job == "blocklist_counts" and not args.blocklist:
@@ -99,7 +104,7 @@ def main(argv: list[str] | None = None) -> int:
 
         spark = SparkSession.builder.appName(f"streamtally-{args.job}").getOrCreate()
         trigger = {"availableNow": True} if args.once else {"processingTime": f"{args.seconds} seconds"}
-        for query in start_stream(spark, args.job, args.source, args.out, args.checkpoint, trigger, args.max_files, args.blocklist):
+        for query in start_stream(spark, args.job, args.source, args.out, args.checkpoint, trigger, args.max_files, args.blocklist, args.statement):
             query.awaitTermination()
         return 0
 

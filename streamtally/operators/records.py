@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.clicks import parse_click
+from ..functions.clicks import with_click
 from ..functions.text import decode_utf8
 from ..functions.timebox import interval_end
 
@@ -59,15 +59,11 @@ def parsed_clicks(log: DataFrame, batch_seconds: int = 5, keep_text: bool = True
     same, and without ``keep_text`` the shuffle that removes copies carries the parsed fields
     instead of the (up to several KB) payloads.
     """
-    text = decode_utf8(F.col("value"))
-    click = parse_click(text)
-    clicks = log.where(F.col("topic") == CLICK_TOPIC).select(
-        "partition", "offset", "timestamp", "key",
-        *([text.alias("value")] if keep_text else []),
-        click.getField("os_type").alias("os_type"),
-        click.getField("click_count").alias("click_count"),
-        click.getField("reason").alias("reason"),
-    ).distinct()
+    rows = log.where(F.col("topic") == CLICK_TOPIC).select(
+        "partition", "offset", "timestamp", "key", F.explode(F.array(decode_utf8(F.col("value")))).alias("value")
+    )
+    clicks = with_click(rows, F.col("value"))
+    clicks = (clicks if keep_text else clicks.drop("value")).distinct()
     return clicks.withColumn("batch_end", interval_end(F.col("timestamp"), batch_seconds))
 
 

@@ -17,6 +17,8 @@ from ..functions.numbers import is_finite, parse_decimal, parse_number
 from ..functions.text import jvm_trim
 from ..functions.tokens import split_fields
 from ..operators import logistic as lr
+from ..operators.order import numbered
+from ..operators.running import running_total
 from ..sources.tables import numbered_lines
 
 # Weight used by ``label_with_weight`` when none is given.
@@ -157,6 +159,35 @@ def logistic_scored_points(spark: SparkSession, folder: str, max_steps: int = 17
     return score(good_scoring(_scoring(spark, folder)), weight)
 
 
+def quality(points: DataFrame, weight: float) -> DataFrame:
+    """One row: outcome counts and area under the ROC curve of ``weight`` on points ``x, y``.
+
+    The area is the share of pairs of a point with ``y = 1`` and one with ``y = 0`` that ``weight`` puts in
+    this order; a tie counts half. Points are summed by ``x``, and a running total of the zeros in order of
+    ``x`` gives each one's pairs, so no pair is formed and no task holds all values.
+    """
+    # The order depends on the weight's sign alone; products could overflow or vanish.
+    margin = F.col("x") * F.lit(float((weight > 0) - (weight < 0)))
+    sums = points.groupBy(margin.alias("margin")).agg(
+        F.count(F.when(F.col("y") == 1, 1)).alias("ones"), F.count(F.when(F.col("y") == 0, 1)).alias("zeros"))
+    ordered = running_total(numbered(sums, [F.col("margin")], "place"), "place", "zeros", "zeros_to_here", block_seconds=1 << 20)
+    halves = F.col("ones").cast("decimal(19, 0)") * (2 * F.col("zeros_to_here") - F.col("zeros")).cast("decimal(18, 0)")
+    total = lambda column, where: F.coalesce(F.sum(F.when(where, F.col(column))), F.lit(0)).cast("bigint")
+    above = F.col("margin") > 0
+    counts = ordered.agg(
+        total("ones", above).alias("true_pos"), total("zeros", above).alias("false_pos"),
+        total("zeros", ~above).alias("true_neg"), total("ones", ~above).alias("false_neg"), F.sum(halves).cast("double").alias("halves"),
+    )
+    pairs = (F.col("true_pos") + F.col("false_neg")).cast("double") * (F.col("false_pos") + F.col("true_neg"))
+    return counts.withColumn("auc", F.when(pairs > 0, F.col("halves") / (2 * pairs))).drop("halves")
+
+
+def logistic_quality(spark: SparkSession, folder: str, max_steps: int = 170) -> DataFrame:
+    """How well the classifier fitted on the training file labels that file's good lines."""
+    _, weight = fitted_weight(spark, folder, max_steps)
+    return quality(good_training(_training(spark, folder)), weight)
+
+
 def label_with_weight(spark: SparkSession, folder: str, weight: float = DEFAULT_WEIGHT) -> DataFrame:
     """Scoring lines labelled with a given weight, without training."""
     good = good_scoring(_scoring(spark, folder))

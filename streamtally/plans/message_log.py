@@ -9,10 +9,10 @@ time ``timestamp``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.clicks import REASON_COUNT, REASON_JSON, REASON_MISSING, parse_click
+from ..functions.clicks import REASON_COUNT, REASON_JSON, REASON_MISSING, with_click
 from ..functions.text import decode_utf8
 from ..functions.timebox import interval_end, interval_start
 from ..operators import records as rec
@@ -72,11 +72,7 @@ def batch_messages(log: DataFrame, seconds: int = BATCH_SECONDS) -> DataFrame:
 
 def payload_click_totals(payloads: DataFrame, value: str = "value") -> DataFrame:
     """``os_type, clicks, records`` over decoded JSON click payloads; bad ones add nothing."""
-    parsed = payloads.select(parse_click(F.col(value)).alias("c")).select("c.*")
-    good = parsed.where(F.col("reason").isNull())
-    return good.groupBy("os_type").agg(
-        F.sum(F.col("click_count").cast("bigint")).alias("clicks"), F.count(F.lit(1)).alias("records")
-    )
+    return good_click_sums(with_click(payloads.select(value), F.col(value)), ["os_type"])
 
 
 def message_counts(messages: DataFrame, message: str = "message") -> DataFrame:
@@ -234,6 +230,46 @@ FROM l GROUP BY ALL
 """
 
 
+def device_click_sessions(spark: SparkSession, folder: str, gap_seconds: int = 1800) -> DataFrame:
+    """Each device's good clicks in sessions, parted by more than ``gap_seconds`` of silence.
+
+    Clicks are first summed per device and interval of the length of the gap: two clicks of an interval are
+    always in one session. So a device costs one row per interval, however many clicks it sends, and
+    only these few rows are put in order to find the silences between them.
+    """
+    clicks = rec.parsed_clicks(topic_records(spark, folder), keep_text=False)
+    good = clicks.where(F.col("reason").isNull() & F.col("key").isNotNull())
+    gap = gap_seconds * 1_000_000
+    parts = good.groupBy(decode_utf8(F.col("key")).alias("device"), interval_start(F.col("timestamp"), gap_seconds).alias("part")).agg(
+        F.min("timestamp").alias("first"), F.max("timestamp").alias("last"),
+        F.count(F.lit(1)).alias("records"), F.sum(F.col("click_count").cast("bigint")).alias("clicks"),
+    )
+    in_order = Window.partitionBy("device").orderBy("part")
+    silence = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    starts = parts.withColumn("starts", F.when(silence <= gap, 0).otherwise(1))
+    numbered = starts.withColumn("session", F.sum("starts").over(in_order))
+    return numbered.groupBy("device", "session").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"),
+        F.sum("records").alias("records"), F.sum("clicks").alias("clicks"),
+    ).drop("session")
+
+
+def producer_retries(spark: SparkSession, folder: str) -> DataFrame:
+    """Records that repeat the key, payload and time of one with a lower offset, and that offset.
+
+    The log is grouped by a hash of key and payload first, so payloads aren't shuffled. Only the records
+    whose hash has several offsets are then compared byte by byte, where null equals null.
+    """
+    same = ["topic", "partition", "timestamp", "hash"]
+    log = topic_records(spark, folder).select(*same[:3], "offset", "key", "value", F.xxhash64("key", "value").alias("hash"))
+    repeated = log.groupBy(*same).agg(F.min("offset").alias("low"), F.max("offset").alias("high")).where("low < high")
+    records = log.join(repeated.select(*same), same, "left_semi").distinct()
+    originals = records.groupBy(*same, F.col("key").alias("own_key"), F.col("value").alias("own_value")).agg(
+        F.min("offset").alias("original_offset"))
+    both = records.join(originals, same).where("key <=> own_key and value <=> own_value and offset > original_offset")
+    return both.select("topic", "partition", "offset", "original_offset")
+
+
 def consumed_offsets(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic and partition, the next offset to consume and the distinct records read."""
     log = topic_records(spark, folder)

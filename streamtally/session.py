@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -18,6 +20,17 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder; on a local master without one, a new temporary folder."""
+    found = checkpoint_dir(spark)
+    if not found:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="streamtally-checkpoints-"))
+        found = spark.sparkContext.getCheckpointDir()
+    return found
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """``df`` computed once, with its lineage cut, and cached.
 

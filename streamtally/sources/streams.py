@@ -52,12 +52,14 @@ def kafka_options(
     starting_offsets: str | None = None,
     max_offsets_per_trigger: int | None = None,
     min_partitions: int | None = None,
+    start: dt.datetime | None = None,
 ) -> dict[str, str]:
     """Reader options for ``topics`` (comma-separated); see ``kafka_stream``."""
     options = {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": topics,
-        "startingOffsets": starting_offsets or ("earliest" if group_id else "latest"),
+        "startingOffsets": None if start else starting_offsets or ("earliest" if group_id else "latest"),
+        "startingTimestamp": start and round(start.timestamp() * 1000),
         "kafka.group.id": group_id,
         "maxOffsetsPerTrigger": max_offsets_per_trigger,
         "minPartitions": min_partitions,
@@ -69,7 +71,8 @@ def kafka_stream(spark: SparkSession, bootstrap_servers: str, topics: str, **opt
     """Records of ``topics`` with the message-source columns; ``options`` as in ``kafka_options``.
 
     Without ``group_id`` the reader works as a direct consumer and starts at the latest offsets;
-    with one it starts at the earliest. Later starts resume from the query's checkpoint.
+    with one it starts at the earliest, and with ``start`` at the first record of each partition from that
+    time on. Later starts resume from the query's checkpoint.
     """
     reader = spark.readStream.format("kafka").options(**kafka_options(bootstrap_servers, topics, **options))
     return reader.load().select("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")

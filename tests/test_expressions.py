@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from streamtally.functions.clicks import parse_click
+from streamtally.functions.clicks import with_click
 from streamtally.functions.formatting import cluster_line, dropped_line, prediction_line
 from streamtally.functions.numbers import parse_decimal, parse_int32, parse_number
 from streamtally.functions.text import clean_fields, decode_utf8, jvm_trim
@@ -72,9 +72,9 @@ def test_f5_click_payloads(spark):
         (None, (None, None, "json")),
     ]
     df = spark.createDataFrame([(i, c[0]) for i, c in enumerate(cases)], "i int, v string")
-    rows = df.select("i", parse_click(F.col("v")).alias("c")).orderBy("i").collect()
+    rows = with_click(df, F.col("v")).orderBy("i").collect()
     for r, (_, want) in zip(rows, cases):
-        assert (r.c.os_type, r.c.click_count, r.c.reason) == want, cases[r.i][0]
+        assert (r.os_type, r.click_count, r.reason) == want, cases[r.i][0]
 
 
 def test_printed_lines(spark):
@@ -90,8 +90,9 @@ def test_printed_lines(spark):
 
 
 def test_text_around_a_click_object_makes_it_bad(spark):
-    # Made-up payloads: text after the object, two objects, a closing bracket, a line break in the count.
-    bad = ['{"clickCount":1} x', '{"clickCount":1}{"clickCount":2}', '{"clickCount":1}]', '{"clickCount":"4\\n"}']
+    # Made-up payloads: a line break in the count, text after the object, more objects, closing brackets.
+    bad = ['{"clickCount":"4\\n"}', '{"clickCount":1} x', '{"clickCount":1}{"clickCount":2}', '{"clickCount":1}]']
+    bad += ['{"clickCount":1}] }', '{"clickCount":1}],[{"x":1}', '{"clickCount":1},{"_end":1}', '{"clickCount":1},{"_end":1}] }']
     good = ['{"clickCount":1}', ' {"clickCount":"4"} \n']
-    rows = spark.createDataFrame([(text,) for text in bad + good], "text string").select(parse_click(F.col("text")).alias("c"))
-    assert [r.c.reason for r in rows.collect()] == ["json", "json", "json", "count", None, None]
+    rows = with_click(spark.createDataFrame([(text,) for text in bad + good], "text string"), F.col("text"))
+    assert [r.reason for r in rows.collect()] == ["count"] + ["json"] * 7 + [None, None]

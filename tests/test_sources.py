@@ -34,6 +34,10 @@ def test_kafka_options():
         "kafka.bootstrap.servers": "broker:9092", "subscribe": "a", "startingOffsets": "earliest",
         "kafka.group.id": "counts", "maxOffsetsPerTrigger": "500", "minPartitions": "8",
     }
+    start = dt.datetime(2026, 3, 2, 11, tzinfo=dt.timezone.utc)
+    assert streams.kafka_options("broker:9092", "a", start=start) == {
+        "kafka.bootstrap.servers": "broker:9092", "subscribe": "a", "startingTimestamp": "1772449200000",
+    }
 
 
 def test_table_stream_uses_declared_schema(spark, data_root):
