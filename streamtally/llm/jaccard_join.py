@@ -35,13 +35,15 @@ from pyspark.sql import functions as F
 from streamtally.llm.bit_filter import BitFilter
 from streamtally.llm.components import components
 from streamtally.llm.shingles import byte_groups, mixed, shingle_sets
-from streamtally.llm.tables import documents, saved
+from streamtally.llm.tables import documents, free_process_objects, saved
 
 SKETCH = [f"s{i}" for i in range(8)]
 PIVOT_ROUNDS = 2
 #: Groups of so many nodes take part in the first rounds.
 LARGE_GROUP = 10
 SHINGLE_WORDS, PERCENT = 4, 85
+#: Bytes of text that a task turns into sets at once.
+GROUP_BYTES = 1_000_000
 
 
 class Signer:
@@ -57,11 +59,13 @@ class Signer:
         return int(np.searchsorted(self.tops, size))
 
     def signatures(self, shingles: np.ndarray) -> np.ndarray:
-        own, found = self.band(len(shingles)), []
+        own, found = self.band(len(shingles)), [np.empty(0, np.uint64)]
         self.band(self.tops[own] + 1)
         for band in (own, own + 1):
             # 100 * (a + b - d) >= percent * (a + b + d), for sizes a and b and difference d
             most = (100 - self.percent) * 2 * self.tops[band] // (100 + self.percent)
+            if not most:
+                continue  # linked sets are equal, and so one node
             spare = 3 + most // 8
             parts = np.uint64(most + spare)
             part = (shingles % parts).astype(np.int64)
@@ -91,10 +95,11 @@ def profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Per document: its number of shingles, the ``node`` of its set, sketch and signatures."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_process_objects()
         signer = Signer(percent)
         for batch in batches:
             start = 0
-            for texts in byte_groups(batch.column(1)):
+            for texts in byte_groups(batch.column(1), GROUP_BYTES):
                 sizes, nodes, sketches, bins, signatures = [], [], [], [], []
                 for found in shingle_sets(texts, words):
                     sizes.append(len(found))
@@ -128,7 +133,7 @@ def _true_links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int,
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             start = 0
-            for texts in byte_groups(batch.column(1)):
+            for texts in byte_groups(batch.column(1), GROUP_BYTES):
                 sets = pa.array([found.view(np.int64) for found in shingle_sets(texts, words)], pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(texts)), sets], ["doc_id", "shingles"])
                 start += len(texts)

@@ -31,7 +31,7 @@ from streamtally.llm.bit_filter import BitFilter
 from streamtally.llm.components import components
 from streamtally.llm.jaccard_join import SKETCH, parity
 from streamtally.llm.shingles import byte_groups, mixed, shingle_sets
-from streamtally.llm.tables import documents, saved
+from streamtally.llm.tables import documents, free_process_objects, saved
 
 HASHES, BANDS, ROWS = 128, 25, 5
 SPREAD = 5
@@ -69,6 +69,7 @@ def profiles(docs: DataFrame, words: int) -> DataFrame:
     """Per document: its number of shingles, the ``node`` of its set, the packed signature and band keys."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_process_objects()
         for batch in batches:
             start = 0
             for texts in byte_groups(batch.column(1)):

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import sys
-import tempfile
 import types
 import uuid
 from collections.abc import Callable, Iterator
@@ -11,7 +10,7 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streamtally.session import checkpoint_dir
+from streamtally.session import shared_folder
 
 T = TypeVar("T")
 
@@ -21,15 +20,6 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; a temporary one only where none is configured."""
-    found = checkpoint_dir(spark)
-    if not found:
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="streamtally-checkpoints-"))
-        found = spark.sparkContext.getCheckpointDir()
-    return found
-
-
 def saved(df: DataFrame) -> DataFrame:
     """``df`` computed once, written as Parquet under the shared folder and read back.
 
@@ -54,6 +44,15 @@ def once_per_process(key: str, make: Callable[[], T]) -> T:
     return kept[key]
 
 
+def free_process_objects() -> None:
+    """Drops what ``once_per_process`` keeps in this worker.
+
+    Spark goes on using a worker after the stage that filled it. Steps that need much memory of their own
+    call this first; a later step that wants the objects makes them again.
+    """
+    sys.modules.pop("streamtally_worker", None)
+
+
 def text_groups(texts: list[str], chars: int = 2_000_000) -> Iterator[list[str]]:
     """The texts in groups of about ``chars`` characters, to bound the memory of a step."""
     group, size = [], 0

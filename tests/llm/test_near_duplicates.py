@@ -68,3 +68,9 @@ def test_passages_of_earlier_documents_go(spark):
     found = repeated_passages.without_repeats(documents(spark, texts)).collect()
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in found} == rows
     assert repeated_passages.without_repeats(documents(spark, [])).count() == 0
+
+
+def test_many_short_texts_that_differ(spark):
+    texts = [f"Chapter {i} of {i * 7}" for i in range(20_000)] + ["chapter 5 of 35"]
+    rows = {r.doc_id: r.component_id for r in jaccard_join.near_duplicates(documents(spark, texts), 4, 85).collect()}
+    assert rows == {**{i: i for i in range(20_000)}, 20_000: 5}
