@@ -6,7 +6,8 @@ language. A truncated singular value decomposition of the labelled texts' weight
 latent space. The labelled vectors are broadcast, and each document's cosines with all of them are
 computed in blocks; the nearest vote with their similarity as weight.
 
-Rules: a null text counts as empty. Texts without terms get the share of good labels as score.
+Rules: a null text counts as empty. Texts without terms get the share of good labels as score. Every row
+is scored, repeated ones too. Which of equally near labelled documents vote is arbitrary but fixed.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ _CLASS[ord("0") : ord("9") + 1] = 2
 _CLASS[ord(" ")], _CLASS[ord("\n")] = 3, 4
 _CLASS[[ord(mark) for mark in MARKS]] = range(5, 5 + len(MARKS))
 TERMS = CLASSES**3 + 2
+#: Texts that a task weighs at once; each takes a row of ``TERMS`` numbers.
+GROUP_ROWS = 500
 
 
 def term_weights(texts: pa.Array) -> np.ndarray:
@@ -100,7 +103,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> Voters:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             start = 0
-            for texts in byte_groups(batch.column(1)):
+            for texts in byte_groups(batch.column(1), rows=GROUP_ROWS):
                 weights = term_weights(texts)
                 terms = [np.flatnonzero(row) for row in weights]
                 values = [row[places] for row, places in zip(weights, terms)]
@@ -108,7 +111,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> Voters:
                 yield pa.RecordBatch.from_arrays(columns, ["quality", "terms", "weights"])
                 start += len(texts)
 
-    texts = docs.join(F.broadcast(chosen), "doc_id").select(F.col("quality").cast("int"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id").select(F.col("quality").cast("int"), "text")
     rows = texts.mapInArrow(read, "quality int, terms array<int>, weights array<float>").toArrow()
     weights = np.zeros((len(rows), TERMS), np.float32)
     for i, (terms, values) in enumerate(zip(rows["terms"], rows["weights"])):
@@ -122,7 +125,7 @@ def quality_scores(docs: DataFrame, voters: Voters) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shared.value.scores(term_weights(texts)) for texts in byte_groups(batch.column(1))]
+            found = [shared.value.scores(term_weights(texts)) for texts in byte_groups(batch.column(1), rows=GROUP_ROWS)]
             scores = np.concatenate(found).astype(np.float64) if found else np.empty(0)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], ["doc_id", "score"])
 

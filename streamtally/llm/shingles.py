@@ -24,13 +24,14 @@ def mixed(values: np.ndarray) -> np.ndarray:
 BYTE_VALUE = mixed(np.arange(1, 257))
 
 
-def byte_groups(column: pa.Array, size: int = 2_000_000) -> Iterator[pa.Array]:
-    """Slices of a string column of about ``size`` bytes, to bound the memory of a step."""
+def byte_groups(column: pa.Array, size: int = 2_000_000, rows: int | None = None) -> Iterator[pa.Array]:
+    """Slices of a string column of about ``size`` bytes and at most ``rows`` rows, to bound a step's memory."""
     ends = np.cumsum(np.asarray(pa.compute.binary_length(column), np.int64))
     start = 0
     while start < len(column):
         before = ends[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
+        stop = min(stop, start + rows) if rows else stop
         yield column.slice(start, stop - start)
         start = stop
 
