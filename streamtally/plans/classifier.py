@@ -15,10 +15,11 @@ from pyspark.sql import types as T
 from ..functions.formatting import prediction_line
 from ..functions.numbers import is_finite, parse_decimal, parse_number
 from ..functions.text import jvm_trim
-from ..functions.tokens import split_fields
+from ..functions.tokens import split_tokens
 from ..operators import logistic as lr
 from ..operators.order import numbered
 from ..operators.running import running_total
+from ..session import materialize
 from ..sources.tables import numbered_lines
 
 # Weight used by ``label_with_weight`` when none is given.
@@ -31,8 +32,11 @@ DEFAULT_WEIGHT = 1.3667
 
 
 def parse_training(lines: DataFrame) -> DataFrame:
-    """``line_no, value, x, y, reason`` for every training line (``reason`` null when good)."""
-    fields = split_fields(F.col("value"), ",")
+    """``line_no, value, x, y, reason`` for every training line (``reason`` null when good).
+
+    Empty fields at the end of a line don't count.
+    """
+    fields = split_tokens(F.col("value"), ",")
     x = parse_decimal(jvm_trim(F.get(fields, 0)))
     y = parse_number(jvm_trim(F.get(fields, 1)))
     reason = (
@@ -188,6 +192,41 @@ def logistic_quality(spark: SparkSession, folder: str, max_steps: int = 170) ->
     return quality(good_training(_training(spark, folder)), weight)
 
 
+def cross_validation(points: DataFrame, folds: int = 5) -> DataFrame:
+    """Per fold of points ``line_no, x, y``: how well the best weight of the other folds labels it.
+
+    The points of a fold are those with the same ``line_no`` modulo ``folds``. A weight is best if it has the
+    least mean log-loss. There is one only if some points pull it up and others down; else
+    ``weight``, ``correct`` and ``log_loss`` are null.
+    """
+    fold = F.pmod("line_no", F.lit(folds)).cast("int").alias("fold")
+    grouped = materialize(points.groupBy(fold, "x", "y").agg(F.count(F.lit(1)).alias("n")))
+    try:
+        pull = F.when(F.col("y") == 1, F.col("x")).otherwise(-F.col("x"))
+        pulls = grouped.groupBy("fold").agg(F.max(pull > 0).alias("up"), F.max(pull < 0).alias("down")).collect()
+        weights = []
+        for i in range(folds):
+            others = [p for p in pulls if p.fold != i]
+            single = any(p.up for p in others) and any(p.down for p in others)
+            weights.append(float(lr.minimise_log_loss(grouped.where(F.col("fold") != i)).weight) if single else None)
+    finally:
+        grouped.unpersist()
+    weight = F.get(F.array(*[F.lit(w).cast("double") for w in weights]), F.col("fold"))
+    margin = F.col("weight") * F.col("x")
+    against = F.when(F.col("y") == 1, -margin).otherwise(margin)
+    loss = F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin)))
+    right = (margin > 0) == (F.col("y") == 1)
+    return grouped.withColumn("weight", weight).groupBy("fold", "weight").agg(
+        F.sum("n").alias("lines"), F.sum(F.when(right, F.col("n")).when(~right, 0)).alias("correct"),
+        (F.sum(loss * F.col("n")) / F.sum("n")).alias("log_loss"),
+    ).select("fold", "lines", "weight", "correct", "log_loss")
+
+
+def logistic_cross_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the classifier labels lines that it was not trained on, in five folds of the training file."""
+    return cross_validation(good_training(_training(spark, folder)))
+
+
 def label_with_weight(spark: SparkSession, folder: str, weight: float = DEFAULT_WEIGHT) -> DataFrame:
     """Scoring lines labelled with a given weight, without training."""
     good = good_scoring(_scoring(spark, folder))

@@ -133,15 +133,43 @@ def kmeans_cost(spark: SparkSession, folder: str, k: int = 2, seed: int = 1) ->
     )
 
 
-def kmeans_fixed_start(spark: SparkSession, folder: str, max_rounds: int = 30, tol: float = 1e-4) -> DataFrame:
-    """Lloyd rounds from the rows with the smallest and the largest line number."""
-    rows = training_rows(_train(spark, folder))
+def _fixed_start_fit(rows: DataFrame, max_rounds: int = 30, tol: float = 1e-4) -> tuple[km.Centres, dict[int, int], int]:
+    """Centres, cluster sizes and rounds of a repeatable fit; no centres without rows."""
     ends = rows.agg(
         F.min_by("features", "line_no").alias("first"), F.max_by("features", "line_no").alias("last")
     ).first()
-    if ends is None or ends["first"] is None:
-        return spark.createDataFrame([], "cluster int, center array<double>, size bigint, rounds int")
-    centres, sizes, rounds = km.lloyd(rows, [ends["first"], ends["last"]], max_rounds, tol)
+    if ends["first"] is None:
+        return [], {}, 0
+    return km.lloyd(rows, [ends["first"], ends["last"]], max_rounds, tol)
+
+
+def outliers(rows: DataFrame, centres: km.Centres, deviations: float = 3.0) -> DataFrame:
+    """Rows ``line_no, features`` unusually far from their nearest centre.
+
+    ``limit`` is, per cluster, the mean distance plus ``deviations`` standard deviations. Rounding can put it
+    below distances that are all equal, so such a cluster is passed over.
+    """
+    placed = km.assign(rows, centres).select("line_no", "cluster", F.sqrt("d2").alias("distance"))
+    limits = placed.groupBy("cluster").agg(
+        (F.avg("distance") + deviations * F.stddev_pop("distance")).alias("limit"),
+        F.min("distance").alias("least"), F.max("distance").alias("most"),
+    ).where("least < most")
+    far = placed.join(limits, "cluster").where("distance > limit")
+    return far.select("line_no", F.col("cluster").cast("int").alias("cluster"), "distance", "limit")
+
+
+def spend_outliers(spark: SparkSession, folder: str, deviations: float = 3.0) -> DataFrame:
+    """Training rows that fit no cluster well, judged by the centres of ``kmeans_fixed_start``."""
+    rows = training_rows(_train(spark, folder))
+    centres, _, _ = _fixed_start_fit(rows)
+    if not centres:
+        return spark.createDataFrame([], "line_no bigint, cluster int, distance double, limit double")
+    return outliers(rows, centres, deviations)
+
+
+def kmeans_fixed_start(spark: SparkSession, folder: str, max_rounds: int = 30, tol: float = 1e-4) -> DataFrame:
+    """Lloyd rounds from the rows with the smallest and the largest line number."""
+    centres, sizes, rounds = _fixed_start_fit(training_rows(_train(spark, folder)), max_rounds, tol)
     return spark.createDataFrame(
         [(i, c, int(sizes.get(i, 0)), rounds) for i, c in enumerate(centres)],
         "cluster int, center array<double>, size bigint, rounds int",

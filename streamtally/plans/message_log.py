@@ -270,6 +270,63 @@ def producer_retries(spark: SparkSession, folder: str) -> DataFrame:
     return both.select("topic", "partition", "offset", "original_offset")
 
 
+def device_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per device: when it was active, its good clicks, its main operating system, its messages.
+
+    Producer retries are left out. Records are summed per device and operating system first, so a device
+    costs a few rows however much it sends, and its main system is the largest of these sums.
+    """
+    log = topic_records(spark, folder).where(F.col("key").isNotNull())
+    clicks = rec.parsed_clicks(log, keep_text=False).withColumn("topic", F.lit(rec.CLICK_TOPIC)).withColumn("message", F.lit(0))
+    is_message = ((F.col("topic") == rec.CHAT_TOPIC) & F.col("value").isNotNull()).cast("int")
+    others = log.where(F.col("topic") != rec.CLICK_TOPIC).withColumn("message", is_message)
+    others = rec.distinct_records(others, ["timestamp", "key", "message"]).withColumn("reason", F.lit("no click"))
+    records = clicks.drop("batch_end").unionByName(others, allowMissingColumns=True)
+    records = records.join(producer_retries(spark, folder), rec.RECORD_KEY, "left_anti")
+    by_os = records.groupBy(decode_utf8(F.col("key")).alias("device"), "os_type").agg(
+        F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), F.count(_good(F.lit(1))).alias("records"),
+        F.sum(_good(F.col("click_count").cast("bigint"))).alias("clicks"), F.sum("message").alias("messages"),
+    )
+    main = F.min(F.when(F.col("os_type").isNotNull(), F.struct(-F.col("records"), "os_type")))
+    return by_os.groupBy("device").agg(
+        F.min("first").alias("first_seen"), F.max("last").alias("last_seen"), F.sum("records").alias("click_records"),
+        F.coalesce(F.sum("clicks"), F.lit(0)).alias("clicks"), main["os_type"].alias("main_os"), F.sum("messages").alias("messages"),
+    )
+
+
+def click_attribution(spark: SparkSession, folder: str, within_seconds: int = 1800, slice_seconds: int = MINUTE) -> DataFrame:
+    """Per chat message text: how often it was sent, and the good clicks credited to it.
+
+    A click is credited to the last message that its device sent at most ``within_seconds`` before. A
+    device's records are put in order within slices of time only, so a busy device is spread over many
+    tasks. Into each slice goes the last message from before it, found on one row per device and slice.
+    Credits are summed per chat record before they meet the texts.
+    """
+    log = topic_records(spark, folder)
+    device, part = decode_utf8(F.col("key")).alias("device"), interval_start(F.col("timestamp"), slice_seconds).alias("part")
+    chats = rec.topic_records(log, rec.CHAT_TOPIC, ["key", "value", "timestamp"]).where("key is not null and value is not null")
+    chat = F.struct("timestamp", "partition", "offset")
+    sent = chats.select(device, part, chat.alias("chat"))
+    clicks = rec.good_clicks(log).where("key is not null").select(device, part, "timestamp", F.col("click_count").cast("bigint").alias("clicks"))
+
+    clicked = log.where((F.col("topic") == rec.CLICK_TOPIC) & F.col("key").isNotNull()).select(device, part).distinct()
+    slices = sent.unionByName(clicked, allowMissingColumns=True).groupBy("device", "part").agg(F.max("chat").alias("chat"))
+    before = Window.partitionBy("device").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = slices.select("device", "part", F.last("chat", ignorenulls=True).over(before).alias("chat")).where("chat is not null")
+
+    events = sent.unionByName(carried).withColumn("timestamp", F.col("chat.timestamp")).unionByName(clicks, allowMissingColumns=True)
+    in_order = Window.partitionBy("device", "part").orderBy("timestamp", F.col("chat").isNull(), "chat")
+    latest = F.last("chat", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    credited = events.withColumn("latest", latest).where(F.col("chat").isNull())
+    near = F.unix_micros("timestamp") - F.unix_micros("latest.timestamp") <= within_seconds * 1_000_000
+    credits = credited.where(near).groupBy("latest.partition", "latest.offset").agg(
+        F.count(F.lit(1)).alias("click_records"), F.sum("clicks").alias("clicks"))
+    return chats.join(credits, ["partition", "offset"], "left").groupBy(decode_utf8(F.col("value")).alias("message")).agg(
+        F.count(F.lit(1)).alias("sent"), F.coalesce(F.sum("click_records"), F.lit(0)).alias("click_records"),
+        F.coalesce(F.sum("clicks"), F.lit(0)).alias("clicks"),
+    )
+
+
 def consumed_offsets(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic and partition, the next offset to consume and the distinct records read."""
     log = topic_records(spark, folder)

@@ -7,7 +7,7 @@ leading and inner empty tokens count, trailing ones do not, and nothing is norma
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.formatting import dropped_line
@@ -20,6 +20,7 @@ from ..operators.ranking import top_k
 from ..operators.running import running_total
 from ..operators.sketches import approx_distinct, frequent_items
 from ..operators.windows import expand_to_windows
+from ..session import computed_once
 from ..sources.tables import blocked_words, socket_lines
 
 BATCH_SECONDS = 5
@@ -174,6 +175,53 @@ def top_words_per_minute(spark: SparkSession, folder: str, k: int = 10) -> DataF
     return ranked.select("window_start", F.col("rank").cast("int").alias("rank"), "word", "cnt")
 
 
+def trending_words(spark: SparkSession, folder: str, k: int = 10, seconds: int = 10 * MINUTE, history: int = 6) -> DataFrame:
+    """Per window, the ``k`` words that rose most above their own average of the ``history`` windows before.
+
+    A word has one row per window once it is counted, so its history is a short range of its own rows.
+    Rises are compared as whole numbers, ``history`` times as large.
+    """
+    lines = socket_lines(spark, folder).withColumn("window_start", interval_start(F.col("ts"), seconds))
+    counts = count_rows(explode_tokens(lines, keep=["window_start"]), ["window_start", "word"])
+    number = F.floor(F.unix_micros("window_start") / (seconds * 1_000_000))
+    earlier = Window.partitionBy("word").orderBy("number").rangeBetween(-history, -1)
+    compared = counts.withColumn("number", number).withColumn("before", F.coalesce(F.sum("cnt").over(earlier), F.lit(0)))
+    rising = compared.withColumn("rise", F.col("cnt") * history - F.col("before")).where("rise > 0")
+    ranked = top_k(rising, ["window_start"], [F.col("rise").desc(), F.col("word").asc()], k)
+    return ranked.select("window_start", "rank", "word", "cnt", "before")
+
+
+def word_collocations(spark: SparkSession, folder: str, min_score: float = 10.83) -> DataFrame:
+    """Pairs of neighbouring words that stand together more often than chance would have it.
+
+    ``score`` is the log-likelihood ratio of the pair's two-by-two table; 10.83 is passed by chance once in
+    1,000 pairs. All four cells miss their expected number by the same amount, from which each
+    logarithm is taken: the ratios themselves are too close to 1 in a long feed.
+    """
+    tokens = split_tokens(F.col("value"))
+    pairs = F.arrays_zip(F.slice("tokens", 1, F.size("tokens") - 1).alias("first"), F.slice("tokens", 2, F.size("tokens") - 1).alias("second"))
+    lines = socket_lines(spark, folder).select(tokens.alias("tokens")).where(F.size("tokens") > 1)
+    counts = computed_once(count_rows(lines.select(F.inline(pairs)), ["first", "second"]))
+    total = counts.agg(F.coalesce(F.sum("cnt"), F.lit(0))).first()[0]
+    table = counts.join(counts.groupBy("first").agg(F.sum("cnt").alias("row")), "first")
+    table = table.join(counts.groupBy("second").agg(F.sum("cnt").alias("col")), "second")
+
+    def exact(number):
+        return number.cast("decimal(19, 0)")
+
+    often = exact(F.col("cnt")) * exact(F.lit(total)) > exact(F.col("row")) * exact(F.col("col"))
+    row, col, n = F.col("row").cast("double"), F.col("col").cast("double"), float(total or 1)
+    excess = F.col("cnt") - row * col / n
+    cells = [
+        (F.col("cnt"), row * col / n, excess),
+        (F.col("row") - F.col("cnt"), row * (n - col) / n, -excess),
+        (F.col("col") - F.col("cnt"), (n - row) * col / n, -excess),
+        (F.lit(total) - F.col("row") - F.col("col") + F.col("cnt"), (n - row) * (n - col) / n, excess),
+    ]
+    score = sum((F.when(seen > 0, seen * F.log1p(more / expected)).otherwise(0.0) for seen, expected, more in cells), F.lit(0.0))
+    return table.where(often).select("first", "second", "cnt", (2 * score).alias("score")).where(F.col("score") >= min_score)
+
+
 def host_lines_per_batch(spark: SparkSession, folder: str, seconds: int = BATCH_SECONDS) -> DataFrame:
     """Lines and UTF-8 bytes each feeder host sent per batch."""
     lines = with_batch(socket_lines(spark, folder), seconds)
@@ -405,6 +453,30 @@ SELECT {_batch_end_sql('ts', 5)} AS batch_end, host, count(*)::BIGINT AS lines,
 FROM socket_lines GROUP BY ALL
 """
 
+TRENDING_WORDS_SQL = f"""
+WITH c AS (
+  SELECT epoch_us(ts) // 600000000 AS k, word, count(*)::BIGINT AS cnt
+  FROM (SELECT ts, unnest({TOKENS_SQL_EXPR}) AS word FROM socket_lines) GROUP BY ALL),
+r AS (
+  SELECT a.k, a.word, a.cnt, coalesce(sum(b.cnt), 0)::BIGINT AS before
+  FROM c a LEFT JOIN c b ON a.word = b.word AND b.k BETWEEN a.k - 6 AND a.k - 1 GROUP BY ALL)
+SELECT to_timestamp(k * 600) AS window_start, row_number() OVER (PARTITION BY k ORDER BY 6 * cnt - before DESC, word)::INTEGER AS rank,
+       word, cnt, before
+FROM r WHERE 6 * cnt > before QUALIFY rank <= 10
+"""
+
+WORD_COLLOCATIONS_SQL = f"""
+WITH t AS (SELECT {TOKENS_SQL_EXPR} AS t FROM socket_lines),
+p AS (SELECT unnest(t[:-2]) AS first, unnest(t[2:]) AS second FROM t WHERE len(t) > 1),
+c AS (SELECT first, second, count(*)::DOUBLE AS a FROM p GROUP BY ALL),
+m AS (SELECT *, sum(a) OVER (PARTITION BY first) AS r, sum(a) OVER (PARTITION BY second) AS c, sum(a) OVER () AS n FROM c),
+g AS (SELECT first, second, a, r, c, n, 2 * (a * ln(a * n / (r * c))
+        + CASE WHEN r > a THEN (r - a) * ln((r - a) * n / (r * (n - c))) ELSE 0 END
+        + CASE WHEN c > a THEN (c - a) * ln((c - a) * n / ((n - r) * c)) ELSE 0 END
+        + CASE WHEN n - r - c + a > 0 THEN (n - r - c + a) * ln((n - r - c + a) * n / ((n - r) * (n - c))) ELSE 0 END) AS score FROM m)
+SELECT first, second, a::BIGINT AS cnt, score FROM g WHERE a * n > r * c AND score >= 10.83
+"""
+
 TOP_WORDS_PER_MINUTE_SQL = f"""
 WITH c AS (
   SELECT to_timestamp((epoch_us(ts) // 60000000) * 60) AS window_start, word, count(*)::BIGINT AS cnt

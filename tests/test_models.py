@@ -27,7 +27,7 @@ def f6_folder(spark, scratch_dir):
 
 def test_f6_training_quarantine(spark, f6_folder):
     got = {r.line_no: r.reason for r in classifier.training_point_quarantine(spark, f6_folder).collect()}
-    assert got == {9: "blank", 10: "feature", 11: "label", 12: "label", 13: "fields", 14: "feature", 17: "feature"}
+    assert got == {9: "blank", 10: "feature", 11: "label", 12: "fields", 13: "fields", 14: "feature", 17: "feature"}
     labels = {r.line_no: (r.label, r.features) for r in classifier.labeled_points(spark, f6_folder).collect()}
     assert labels[15] == (1.0, [2.0]) and labels[16] == (1.0, [1.0])
 

@@ -34,7 +34,7 @@ def number(s: str, special: bool) -> float | None:
 def training_reason(value: str) -> str | None:
     if value == "":
         return "blank"
-    fields = value.split(",")
+    fields = value.rstrip(",").split(",")
     if len(fields) < 2:
         return "fields"
     x = number(jvm_trim(fields[0]), special=False)
