@@ -1,9 +1,13 @@
 """Remove passages that an earlier document holds already, by distributed prefix doubling.
 
-Every byte position of every text gets a rank: equal ranks mean equal strings from there on, first
-of ``FIRST`` bytes, then of twice as many, and so on up to ``length``. A step pairs the rank of a
-position with the rank ``offset`` bytes further on, and ranks the pairs anew. Positions whose string
-no other document holds drop out after each step, so that later steps have fewer rows.
+Every byte position gets a rank: equal ranks mean equal strings from there on. The rank of a string of
+twice the length comes from a pair of ranks, ``offset`` bytes apart. Spark compares ranks across
+documents twice, and each time drops the positions whose string no other document holds:
+
+* at ``FIRST`` bytes, for one position in each window of a passage's length: the one with the smallest
+  rank. Equal passages pick the same one, so none is missed, and about one position in 17 is shuffled;
+* at the full length. Neighbouring positions with the same pick form a segment. Equal segments are
+  compared as one, and position by position only where segments with the same pick differ.
 
 Of equal texts only the one with the smallest id takes part; the others, if long enough, go whole.
 
@@ -21,60 +25,109 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.llm.shingles import BYTE_VALUE, mixed
+from streamtally.llm.bit_filter import BitFilter
+from streamtally.llm.shingles import BYTE_VALUE, byte_groups, mixed
 from streamtally.llm.tables import documents, saved
 
 LENGTH = 50
-#: Bytes of the strings that the first ranks stand for.
+#: Bytes of the strings that are compared first.
 FIRST = 16
+PAIR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def first_ranks(text: bytes, size: int) -> np.ndarray:
-    """A rank for the ``size`` bytes from each position on."""
-    data = BYTE_VALUE[np.frombuffer(text, np.uint8)]
-    count = max(0, len(data) - size + 1)
-    ranks = np.zeros(count, np.uint64)
-    for i, factor in enumerate(mixed(np.arange(1, size + 1)) | np.uint64(1)):
-        ranks += data[i : i + count] * factor
-    return mixed(ranks).view(np.int64)
+def longer_ranks(ranks: np.ndarray, size: int, wanted: int) -> np.ndarray:
+    """Ranks for strings of ``wanted`` bytes, from those for ``size`` bytes, by doubling."""
+    while size < wanted:
+        offset = min(size, wanted - size)
+        ranks = mixed(ranks[: max(0, len(ranks) - offset)] * PAIR + ranks[offset:])
+        size += offset
+    return ranks
 
 
-def _shared(ranked: DataFrame) -> DataFrame:
-    """The positions whose string two or more documents hold, with the ``first`` that does."""
-    groups = ranked.groupBy("rank").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    return saved(ranked.join(saved(groups.select("rank", "first")), "rank"))
+def text_ranks(text: bytes, size: int) -> np.ndarray:
+    """A rank for the ``size`` bytes from each position on."""
+    return longer_ranks(BYTE_VALUE[np.frombuffer(text, np.uint8)], 1, size)
 
 
-def repeated_positions(texts: DataFrame, length: int) -> DataFrame:
-    """``(doc_id, at)``: where a string of ``length`` bytes starts that an earlier document holds."""
+def segments(text: bytes, length: int) -> tuple[np.ndarray, ...]:
+    """The text's positions in segments: start, number of positions, pick, and a hash of its strings."""
     size = min(FIRST, length)
+    picks = text_ranks(text, size)
+    ranks, window = longer_ranks(picks, size, length), 1
+    if not len(ranks):
+        return np.empty(0, np.int32), np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
+    while window < length - size + 1:
+        offset = min(window, length - size + 1 - window)
+        picks = np.minimum(picks[:-offset], picks[offset:])
+        window += offset
+    # A long run of one character has the same pick throughout; it is cut at every ``length`` positions.
+    starts = np.flatnonzero(np.append(True, picks[1:] != picks[:-1]))
+    place = np.arange(len(picks)) - np.repeat(starts, np.diff(np.append(starts, len(picks))))
+    starts, place = np.flatnonzero(place % length == 0), place % length
+    sizes = np.diff(np.append(starts, len(picks)))
+    strings = mixed(np.add.reduceat(mixed(ranks + place.astype(np.uint64) * PAIR), starts) + sizes.astype(np.uint64))
+    return starts.astype(np.int32), sizes.astype(np.int32), picks[starts].view(np.int64), strings.view(np.int64)
+
+
+def _segmented(texts: DataFrame, length: int) -> DataFrame:
+    """``(doc_id, at, size, pick, segment)`` for all segments of all texts."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start = 0
+            for group in byte_groups(batch.column(1), 1_000_000):
+                found = [segments(text.as_buffer().to_pybytes(), length) for text in group]
+                ids = np.repeat(batch.column(0).slice(start, len(group)).to_numpy(), [len(part[0]) for part in found])
+                columns = [pa.array(ids, pa.int64()), *(pa.array(np.concatenate(column)) for column in zip(*found))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "at", "size", "pick", "segment"])
+                start += len(group)
+
+    return texts.select("doc_id", "text").mapInArrow(cut, "doc_id long, at int, size int, pick long, segment long")
+
+
+def _position_ranks(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+    """``(doc_id, segment, nth, rank)`` for each position of the ``wanted`` segments."""
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ranks = first_ranks(text.as_buffer().to_pybytes(), size)
-                for start in range(0, len(ranks), 100_000):
-                    part = ranks[start : start + 100_000]
-                    places = np.arange(start, start + len(part), dtype=np.int32)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), doc_id)), pa.array(places), pa.array(part)], ["doc_id", "at", "rank"])
-
-    ranked = _shared(texts.select("doc_id", "text").mapInArrow(rank, "doc_id long, at int, rank long"))
-    while size < length:
-        offset = min(size, length - size)
-        further = ranked.select("doc_id", (F.col("at") - offset).alias("at"), F.col("rank").alias("further"))
-        pairs = ranked.select("doc_id", "at", "rank").join(further, ["doc_id", "at"])
-        ranked, size = _shared(pairs.select("doc_id", "at", F.xxhash64("rank", "further").alias("rank"))), size + offset
-    return ranked.where("first < doc_id").select("doc_id", "at")
+            for doc_id, text, parts in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+                starts, sizes, names = (parts.values.field(i).to_numpy() for i in range(3))
+                nth = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                ranks = text_ranks(text.as_buffer().to_pybytes(), length)[np.repeat(starts, sizes) + nth]
+                columns = [np.full(len(nth), doc_id), np.repeat(names, sizes), nth.astype(np.int32), ranks.view(np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["doc_id", "segment", "nth", "rank"])
+
+    parts = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("at", "size", "segment")).alias("parts"))
+    rows = texts.join(parts, "doc_id").select("doc_id", "text", "parts")
+    return rows.mapInArrow(rank, "doc_id long, segment long, nth int, rank long")
+
+
+def repeated_positions(texts: DataFrame, length: int) -> DataFrame:
+    """``(doc_id, at, size)``: ``size`` positions from ``at`` on start a string of an earlier document."""
+    every = _segmented(texts, length)
+    picks = every.groupBy("pick").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    found = saved(BitFilter.of(saved(picks.where("first < last").select("pick")), "pick").possible(every, "pick"))
+    # Each different segment, where it stands first.
+    kinds = saved(found.groupBy("segment", "pick", "size").agg(F.min(F.struct("doc_id", "at")).alias("place")))
+    whole = found.join(kinds.select("segment", "place.doc_id").withColumnRenamed("doc_id", "first"), "segment").where("first < doc_id")
+    differ = kinds.groupBy("pick").agg(F.min("segment").alias("low"), F.max("segment").alias("high")).where("low < high")
+    wanted = saved(kinds.join(differ.select("pick"), "pick").select("place.*", "size", "segment"))
+    ranked = saved(_position_ranks(texts, wanted, length))
+    ranks = ranked.groupBy("rank").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    single = ranked.join(ranks.select("rank", "first"), "rank").where("first < doc_id").select("doc_id", "segment", "nth")
+    single = found.join(single, ["doc_id", "segment"]).select("doc_id", (F.col("at") + F.col("nth")).alias("at"), F.lit(1).alias("size"))
+    return whole.select("doc_id", "at", "size").unionByName(single)
 
 
 def _runs(starts: DataFrame, length: int) -> DataFrame:
     """``(doc_id, runs)``: the maximal runs of bytes covered by strings from ``starts`` on."""
 
     def join(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        at = np.sort(rows["at"].to_numpy())
-        new = np.append(True, np.diff(at) > length)
-        firsts, lasts = at[new], at[np.append(new[1:], True)] + length
-        return pd.DataFrame({"doc_id": [key[0]], "runs": [np.column_stack([firsts, lasts]).ravel().tolist()]})
+        rows = rows.sort_values("at")
+        at = rows["at"].to_numpy()
+        ends = np.maximum.accumulate(at + rows["size"].to_numpy() - 1 + length)
+        new = np.append(True, at[1:] > ends[:-1])
+        return pd.DataFrame({"doc_id": [key[0]], "runs": [np.column_stack([at[new], ends[np.append(new[1:], True)]]).ravel().tolist()]})
 
     return starts.groupBy("doc_id").applyInPandas(join, "doc_id long, runs array<int>")
 
