@@ -5,7 +5,7 @@ twice the length comes from a pair of ranks, ``offset`` bytes apart. Spark compa
 documents twice, and each time drops the positions whose string no other document holds:
 
 * at ``FIRST`` bytes, for one position in each window of a passage's length: the one with the smallest
-  rank. Equal passages pick the same one, so none is missed, and about one position in 17 is shuffled;
+  rank. Equal passages pick the same one, so none is missed, and about one position in 14 is shuffled;
 * at the full length. Neighbouring positions with the same pick form a segment. Equal segments are
   compared as one, and position by position only where segments with the same pick differ.
 
@@ -31,7 +31,7 @@ from streamtally.llm.tables import documents, saved
 
 LENGTH = 50
 #: Bytes of the strings that are compared first.
-FIRST = 16
+FIRST = 24
 PAIR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -137,7 +137,9 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, id_column: str = "doc
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     groups = saved(docs.groupBy(F.unhex(F.sha2("text", 256)).alias("sha")).agg(F.min("doc_id").alias("first")))
     placed = docs.withColumn("sha", F.unhex(F.sha2("text", 256))).join(groups, "sha")
-    runs = saved(_runs(repeated_positions(placed.where("doc_id = first").dropDuplicates(["doc_id"]), length), length))
+    one_each = groups.groupBy("first").agg(F.min("sha").alias("sha"))
+    texts = saved(docs.withColumn("sha", F.unhex(F.sha2("text", 256))).join(one_each, "sha").where("doc_id = first").select("doc_id", "text"))
+    runs = saved(_runs(repeated_positions(texts, length), length))
     whole = F.when((F.col("first") < F.col("doc_id")) & (F.octet_length("text") >= length), F.array(F.lit(0), F.octet_length("text")))
     found = placed.join(runs, "doc_id", "left").select("doc_id", "text", F.coalesce(whole, "runs").alias("runs"))
 
