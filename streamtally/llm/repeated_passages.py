@@ -20,7 +20,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,16 +31,16 @@ from streamtally.llm.tables import documents, saved
 LENGTH = 50
 #: Bytes of the strings that are compared first.
 FIRST = 24
-PAIR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def longer_ranks(ranks: np.ndarray, size: int, wanted: int) -> np.ndarray:
     """Ranks for strings of ``wanted`` bytes, from those for ``size`` bytes, by doubling."""
     while size < wanted:
         offset = min(size, wanted - size)
-        ranks = mixed(ranks[: max(0, len(ranks) - offset)] * PAIR + ranks[offset:])
+        factor = mixed(np.array([size])) | np.uint64(1)
+        ranks = ranks[: max(0, len(ranks) - offset)] * factor + ranks[offset:]
         size += offset
-    return ranks
+    return mixed(ranks)
 
 
 def text_ranks(text: bytes, size: int) -> np.ndarray:
@@ -65,7 +64,8 @@ def segments(text: bytes, length: int) -> tuple[np.ndarray, ...]:
     place = np.arange(len(picks)) - np.repeat(starts, np.diff(np.append(starts, len(picks))))
     starts, place = np.flatnonzero(place % length == 0), place % length
     sizes = np.diff(np.append(starts, len(picks)))
-    strings = mixed(np.add.reduceat(mixed(ranks + place.astype(np.uint64) * PAIR), starts) + sizes.astype(np.uint64))
+    factors = mixed(np.arange(length)) | np.uint64(1)
+    strings = mixed(np.add.reduceat(ranks * factors[place], starts) + sizes.astype(np.uint64))
     return starts.astype(np.int32), sizes.astype(np.int32), picks[starts].view(np.int64), strings.view(np.int64)
 
 
@@ -119,17 +119,14 @@ def repeated_positions(texts: DataFrame, length: int) -> DataFrame:
     return whole.select("doc_id", "at", "size").unionByName(single)
 
 
-def _runs(starts: DataFrame, length: int) -> DataFrame:
-    """``(doc_id, runs)``: the maximal runs of bytes covered by strings from ``starts`` on."""
-
-    def join(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("at")
-        at = rows["at"].to_numpy()
-        ends = np.maximum.accumulate(at + rows["size"].to_numpy() - 1 + length)
-        new = np.append(True, at[1:] > ends[:-1])
-        return pd.DataFrame({"doc_id": [key[0]], "runs": [np.column_stack([at[new], ends[np.append(new[1:], True)]]).ravel().tolist()]})
-
-    return starts.groupBy("doc_id").applyInPandas(join, "doc_id long, runs array<int>")
+def covered_runs(at: np.ndarray, sizes: np.ndarray, length: int) -> list[int]:
+    """Starts and ends of the maximal runs of bytes covered by strings from ``sizes`` positions at each ``at`` on."""
+    if not len(at):
+        return []
+    order = np.argsort(at)
+    at, ends = at[order], np.maximum.accumulate((at + sizes)[order] - 1 + length)
+    new = np.append(True, at[1:] > ends[:-1])
+    return np.column_stack([at[new], ends[np.append(new[1:], True)]]).ravel().tolist()
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -139,15 +136,17 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, id_column: str = "doc
     placed = docs.withColumn("sha", F.unhex(F.sha2("text", 256))).join(groups, "sha")
     one_each = groups.groupBy("first").agg(F.min("sha").alias("sha"))
     texts = saved(docs.withColumn("sha", F.unhex(F.sha2("text", 256))).join(one_each, "sha").where("doc_id = first").select("doc_id", "text"))
-    runs = saved(_runs(repeated_positions(texts, length), length))
-    whole = F.when((F.col("first") < F.col("doc_id")) & (F.octet_length("text") >= length), F.array(F.lit(0), F.octet_length("text")))
-    found = placed.join(runs, "doc_id", "left").select("doc_id", "text", F.coalesce(whole, "runs").alias("runs"))
+    starts = repeated_positions(texts, length).groupBy("doc_id").agg(F.collect_list(F.struct("at", "size")).alias("starts"))
+    every = F.array(F.struct(F.lit(0).alias("at"), (F.octet_length("text") - length + 1).alias("size")))
+    whole = F.when((F.col("first") < F.col("doc_id")) & (F.octet_length("text") >= length), every)
+    found = placed.join(saved(starts), "doc_id", "left").select("doc_id", "text", F.coalesce(whole, "starts", F.slice(every, 1, 0)).alias("starts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text, runs in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
-                data, runs = text.as_buffer().to_pybytes(), runs or []
+            for doc_id, text, starts in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+                data = text.as_buffer().to_pybytes()
+                runs = covered_runs(*(starts.values.field(i).to_numpy() for i in range(2)), length)
                 ends = [0, *runs, len(data)]
                 kept = b"".join(data[a:b] for a, b in zip(ends[::2], ends[1::2]))
                 rows.append((doc_id, len(data), len(data) - len(kept), len(runs) // 2, kept))
