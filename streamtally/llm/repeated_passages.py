@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from streamtally.llm.bit_filter import BitFilter
 from streamtally.llm.shingles import BYTE_VALUE, byte_groups, mixed
-from streamtally.llm.tables import documents, saved
+from streamtally.llm.tables import documents, saved, saved_result
 
 LENGTH = 50
 #: Bytes of the strings that are compared first.
@@ -114,7 +114,9 @@ def repeated_positions(texts: DataFrame, length: int) -> DataFrame:
     wanted = saved(kinds.join(differ.select("pick"), "pick").select("place.*", "size", "segment"))
     ranked = saved(_position_ranks(texts, wanted, length))
     ranks = ranked.groupBy("rank").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    single = ranked.join(ranks.select("rank", "first"), "rank").where("first < doc_id").select("doc_id", "segment", "nth")
+    ranks = saved(ranks.select("rank", "first"))
+    # Most of these strings stand in one document alone; the filter spares them the shuffle.
+    single = BitFilter.of(ranks, "rank").possible(ranked, "rank").join(ranks, "rank").where("first < doc_id").select("doc_id", "segment", "nth")
     single = found.join(single, ["doc_id", "segment"]).select("doc_id", (F.col("at") + F.col("nth")).alias("at"), F.lit(1).alias("size"))
     return whole.select("doc_id", "at", "size").unionByName(single)
 
@@ -134,12 +136,16 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, id_column: str = "doc
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     groups = saved(docs.groupBy(F.unhex(F.sha2("text", 256)).alias("sha")).agg(F.min("doc_id").alias("first")))
     placed = docs.withColumn("sha", F.unhex(F.sha2("text", 256))).join(groups, "sha")
-    one_each = groups.groupBy("first").agg(F.min("sha").alias("sha"))
-    texts = saved(docs.withColumn("sha", F.unhex(F.sha2("text", 256))).join(one_each, "sha").where("doc_id = first").select("doc_id", "text"))
-    starts = repeated_positions(texts, length).groupBy("doc_id").agg(F.collect_list(F.struct("at", "size")).alias("starts"))
+
+    def starts() -> DataFrame:
+        one_each = groups.groupBy("first").agg(F.min("sha").alias("sha"))
+        texts = saved(docs.withColumn("sha", F.unhex(F.sha2("text", 256))).join(one_each, "sha").where("doc_id = first").select("doc_id", "text"))
+        return repeated_positions(texts, length).groupBy("doc_id").agg(F.collect_list(F.struct("at", "size")).alias("starts"))
+
+    found = saved_result(docs.sparkSession, starts)
     every = F.array(F.struct(F.lit(0).alias("at"), (F.octet_length("text") - length + 1).alias("size")))
     whole = F.when((F.col("first") < F.col("doc_id")) & (F.octet_length("text") >= length), every)
-    found = placed.join(saved(starts), "doc_id", "left").select("doc_id", "text", F.coalesce(whole, "starts", F.slice(every, 1, 0)).alias("starts"))
+    found = placed.join(found, "doc_id", "left").select("doc_id", "text", F.coalesce(whole, "starts", F.slice(every, 1, 0)).alias("starts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
