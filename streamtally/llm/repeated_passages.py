@@ -2,12 +2,13 @@
 
 Every byte position gets a rank: equal ranks mean equal strings from there on. The rank of a string of
 twice the length comes from a pair of ranks, ``offset`` bytes apart. Spark compares ranks across
-documents twice, and each time drops the positions whose string no other document holds:
+documents three times, and each time drops the positions whose string no other document holds:
 
 * at ``FIRST`` bytes, for one position in each window of a passage's length: the one with the smallest
   rank. Equal passages pick the same one, so none is missed, and about one position in 14 is shuffled;
-* at the full length. Neighbouring positions with the same pick form a segment. Equal segments are
-  compared as one, and position by position only where segments with the same pick differ.
+* at ``SECOND`` bytes, in the same way. Neighbouring positions with the same first pick form a segment.
+  Equal segments are one from here on, and go on only if others with the same pick differ from them;
+* at the full length, for each position that is left.
 
 Of equal texts only the one with the smallest id takes part; the others, if long enough, go whole.
 
@@ -26,11 +27,13 @@ from pyspark.sql import functions as F
 
 from streamtally.llm.bit_filter import BitFilter
 from streamtally.llm.shingles import BYTE_VALUE, byte_groups, mixed
-from streamtally.llm.tables import documents, saved, saved_result
+from streamtally.llm.tables import delete_saved, documents, saved
 
 LENGTH = 50
 #: Bytes of the strings that are compared first.
 FIRST = 24
+#: Bytes of those compared next.
+SECOND = 40
 
 
 def longer_ranks(ranks: np.ndarray, size: int, wanted: int) -> np.ndarray:
@@ -48,17 +51,23 @@ def text_ranks(text: bytes, size: int) -> np.ndarray:
     return longer_ranks(BYTE_VALUE[np.frombuffer(text, np.uint8)], 1, size)
 
 
+def smallest_ranks(ranks: np.ndarray, window: int) -> np.ndarray:
+    """The smallest of each ``window`` neighbouring ranks."""
+    size = 1
+    while size < window and len(ranks):
+        offset = min(size, window - size)
+        ranks = np.minimum(ranks[: max(0, len(ranks) - offset)], ranks[offset:])
+        size += offset
+    return ranks
+
+
 def segments(text: bytes, length: int) -> tuple[np.ndarray, ...]:
     """The text's positions in segments: start, number of positions, pick, and a hash of its strings."""
     size = min(FIRST, length)
-    picks = text_ranks(text, size)
-    ranks, window = longer_ranks(picks, size, length), 1
+    ranks = text_ranks(text, size)
+    picks, ranks = smallest_ranks(ranks, length - size + 1), longer_ranks(ranks, size, length)
     if not len(ranks):
         return np.empty(0, np.int32), np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
-    while window < length - size + 1:
-        offset = min(window, length - size + 1 - window)
-        picks = np.minimum(picks[:-offset], picks[offset:])
-        window += offset
     # A long run of one character has the same pick throughout; it is cut at every ``length`` positions.
     starts = np.flatnonzero(np.append(True, picks[1:] != picks[:-1]))
     place = np.arange(len(picks)) - np.repeat(starts, np.diff(np.append(starts, len(picks))))
@@ -86,39 +95,51 @@ def _segmented(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _position_ranks(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """``(doc_id, segment, nth, rank)`` for each position of the ``wanted`` segments."""
+    """``(doc_id, segment, nth, pick, rank)`` for each position of the ``wanted`` segments."""
+    size = min(SECOND, length)
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc_id, text, parts in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
                 starts, sizes, names = (parts.values.field(i).to_numpy() for i in range(3))
                 nth = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-                ranks = text_ranks(text.as_buffer().to_pybytes(), length)[np.repeat(starts, sizes) + nth]
-                columns = [np.full(len(nth), doc_id), np.repeat(names, sizes), nth.astype(np.int32), ranks.view(np.int64)]
-                yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["doc_id", "segment", "nth", "rank"])
+                ranks, at = text_ranks(text.as_buffer().to_pybytes(), size), np.repeat(starts, sizes) + nth
+                picks, ranks = smallest_ranks(ranks, length - size + 1)[at], longer_ranks(ranks, size, length)[at]
+                columns = [np.full(len(nth), doc_id), np.repeat(names, sizes), nth.astype(np.int32), picks.view(np.int64), ranks.view(np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["doc_id", "segment", "nth", "pick", "rank"])
 
     parts = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("at", "size", "segment")).alias("parts"))
     rows = texts.join(parts, "doc_id").select("doc_id", "text", "parts")
-    return rows.mapInArrow(rank, "doc_id long, segment long, nth int, rank long")
+    return rows.mapInArrow(rank, "doc_id long, segment long, nth int, pick long, rank long")
+
+
+def _shared(rows: DataFrame, column: str) -> DataFrame:
+    """The values of ``column`` that two or more documents hold, with the ``first`` that does."""
+    groups = rows.groupBy(column).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    return saved(groups.where("first < last").select(column, "first"))
 
 
 def repeated_positions(texts: DataFrame, length: int) -> DataFrame:
-    """``(doc_id, at, size)``: ``size`` positions from ``at`` on start a string of an earlier document."""
+    """``(doc_id, starts)``: ``size`` positions from each ``at`` on start a string of an earlier document."""
+    texts = saved(texts)
     every = _segmented(texts, length)
-    picks = every.groupBy("pick").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    found = saved(BitFilter.of(saved(picks.where("first < last").select("pick")), "pick").possible(every, "pick"))
+    found = saved(BitFilter.of(_shared(every, "pick"), "pick").possible(every, "pick"))
     # Each different segment, where it stands first.
     kinds = saved(found.groupBy("segment", "pick", "size").agg(F.min(F.struct("doc_id", "at")).alias("place")))
-    whole = found.join(kinds.select("segment", "place.doc_id").withColumnRenamed("doc_id", "first"), "segment").where("first < doc_id")
     differ = kinds.groupBy("pick").agg(F.min("segment").alias("low"), F.max("segment").alias("high")).where("low < high")
     wanted = saved(kinds.join(differ.select("pick"), "pick").select("place.*", "size", "segment"))
     ranked = saved(_position_ranks(texts, wanted, length))
-    ranks = ranked.groupBy("rank").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    ranks = saved(ranks.select("rank", "first"))
-    # Most of these strings stand in one document alone; the filter spares them the shuffle.
-    single = BitFilter.of(ranks, "rank").possible(ranked, "rank").join(ranks, "rank").where("first < doc_id").select("doc_id", "segment", "nth")
+    delete_saved(texts, wanted)
+    # Most of these strings stand in one document alone; the filters spare them the shuffle.
+    left = BitFilter.of(_shared(ranked, "pick"), "pick").possible(ranked, "pick")
+    ranks = _shared(left, "rank")
+    single = BitFilter.of(ranks, "rank").possible(left, "rank").join(ranks, "rank").where("first < doc_id").select("doc_id", "segment", "nth")
     single = found.join(single, ["doc_id", "segment"]).select("doc_id", (F.col("at") + F.col("nth")).alias("at"), F.lit(1).alias("size"))
-    return whole.select("doc_id", "at", "size").unionByName(single)
+    whole = found.join(kinds.select("segment", F.col("place.doc_id").alias("first")), "segment").where("first < doc_id")
+    starts = whole.select("doc_id", "at", "size").unionByName(single)
+    starts = saved(starts.groupBy("doc_id").agg(F.collect_list(F.struct("at", "size")).alias("starts")))
+    delete_saved(found, kinds, ranked)
+    return starts
 
 
 def covered_runs(at: np.ndarray, sizes: np.ndarray, length: int) -> list[int]:
@@ -136,16 +157,11 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, id_column: str = "doc
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     groups = saved(docs.groupBy(F.unhex(F.sha2("text", 256)).alias("sha")).agg(F.min("doc_id").alias("first")))
     placed = docs.withColumn("sha", F.unhex(F.sha2("text", 256))).join(groups, "sha")
-
-    def starts() -> DataFrame:
-        one_each = groups.groupBy("first").agg(F.min("sha").alias("sha"))
-        texts = saved(docs.withColumn("sha", F.unhex(F.sha2("text", 256))).join(one_each, "sha").where("doc_id = first").select("doc_id", "text"))
-        return repeated_positions(texts, length).groupBy("doc_id").agg(F.collect_list(F.struct("at", "size")).alias("starts"))
-
-    found = saved_result(docs.sparkSession, starts)
+    one_each = groups.groupBy("first").agg(F.min("sha").alias("sha"))
+    texts = docs.withColumn("sha", F.unhex(F.sha2("text", 256))).join(one_each, "sha").where("doc_id = first").select("doc_id", "text")
     every = F.array(F.struct(F.lit(0).alias("at"), (F.octet_length("text") - length + 1).alias("size")))
     whole = F.when((F.col("first") < F.col("doc_id")) & (F.octet_length("text") >= length), every)
-    found = placed.join(found, "doc_id", "left").select("doc_id", "text", F.coalesce(whole, "starts", F.slice(every, 1, 0)).alias("starts"))
+    found = placed.join(repeated_positions(texts, length), "doc_id", "left").select("doc_id", "text", F.coalesce(whole, "starts", F.slice(every, 1, 0)).alias("starts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -7,8 +7,8 @@ import types
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,8 +16,8 @@ from streamtally.session import shared_folder
 
 T = TypeVar("T")
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
-#: Paths of the tables saved by the step at work.
-_step_tables: ContextVar[list[str] | None] = ContextVar("step_tables", default=None)
+#: Where the tables that ``saved`` returned lie.
+_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,26 +50,17 @@ def saved(df: DataFrame) -> DataFrame:
     path = f"{shared_folder(spark)}/tables/{uuid.uuid4().hex}"
     with small_batches(spark):
         df.write.parquet(path)
-    step = _step_tables.get()
-    if step is not None:
-        step.append(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _paths[table] = path
+    return table
 
 
-def saved_result(spark: SparkSession, make: Callable[[], DataFrame]) -> DataFrame:
-    """``saved(make())``, after which the tables that ``make`` itself saved on its way are deleted."""
-    paths: list[str] = []
-    outer = _step_tables.set(paths)
-    try:
-        df = make()
-    finally:
-        _step_tables.reset(outer)
-    result = saved(df)
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    for path in paths:
-        folder = hadoop(path)
-        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
-    return result
+def delete_saved(*tables: DataFrame) -> None:
+    """Deletes tables that ``saved`` returned, once nothing that is still to be computed reads them."""
+    for table in tables:
+        context = table.sparkSession.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(_paths.pop(table))
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def once_per_process(key: str, make: Callable[[], T]) -> T:
