@@ -165,7 +165,7 @@ class PrefixCounts:
     def at(self, chars: int) -> int:
         """Tokens of the first ``chars`` characters, as if the text ended there.
 
-        A cut inside a special string counts what comes before it, and one token for it.
+        A special string that is cut is plain text, which may join the piece before it.
         """
         i = bisect_right(self.ends, chars) - 1
         before, inside = self.totals[i], chars - self.ends[i]
@@ -174,6 +174,10 @@ class PrefixCounts:
         if i < 0 or not inside:
             return before
         piece, start, count = self.pieces[i], self.totals[i], self.counter.piece_counts
+        if piece in self.counter.special_ids and inside < len(piece):
+            before = max(0, i - 1)
+            plain = self.counter.pieces("".join(self.pieces[before:i]) + piece[:inside])
+            return self.totals[before] + sum(1 if p in self.counter.special_ids else count(p)[-1] for p in plain)
         if piece in self.counter.special_ids:
             return start + 1
         # Without what follows, white space is one piece, and an apostrophe starts no ending.
@@ -188,7 +192,14 @@ class PrefixCounts:
         i = bisect_right(self.totals, limit) - 1
         if i == len(self.pieces):
             return self.ends[-1]
-        return max(n for n in range(self.ends[i], self.ends[i + 1]) if self.at(n) <= limit)
+        piece, start = self.pieces[i], self.ends[i]
+        # The first characters of a piece, and special strings, have rules of their own.
+        by_rule = len(piece) if piece in self.counter.special_ids else min(3, len(piece))
+        fits = [n for n in range(start, start + by_rule) if self.at(n) <= limit]
+        if by_rule < len(piece):
+            counts, sizes = self.counter.piece_counts(piece), accumulate(len(char.encode()) for char in piece[:-1])
+            fits += [start + n for n, size in enumerate(sizes, 1) if n >= by_rule and self.totals[i] + counts[size] <= limit]
+        return max(fits, default=start)
 
 
 def token_counts(docs: DataFrame, spec: str, limit: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

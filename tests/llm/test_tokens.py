@@ -29,12 +29,20 @@ def word_spec():
 
 def test_every_prefix_has_the_count_of_the_cut_text(byte_spec):
     library, counter = Tokenizer.from_str(byte_spec), token_counts.PrefixCounter(byte_spec)
-    for text, table in zip(TEXTS, counter.read(TEXTS)):
+    for text, table in zip(TEXTS + SPECIAL, counter.read(TEXTS + SPECIAL)):
         counts = [len(library.encode(text[:n], add_special_tokens=False).ids) for n in range(len(text) + 1)]
         assert [table.at(n) for n in range(len(text) + 1)] == counts
         assert counts[table.fit(5)] <= 5
 
 
+def test_budget_within_one_very_long_piece(byte_spec):
+    library, counter = Tokenizer.from_str(byte_spec), token_counts.PrefixCounter(byte_spec)
+    text = "abcé" * 75_000
+    fits = counter.read([text])[0].fit(512)
+    sizes = [len(library.encode(text[:n], add_special_tokens=False).ids) for n in (fits, fits + 1)]
+    assert sizes[0] <= 512 < sizes[1]
+
+
 def test_counts_that_fall_as_a_run_grows(byte_spec):
     library, counter = Tokenizer.from_str(byte_spec), token_counts.PrefixCounter(byte_spec)
     for text in ("=" * 16192, "*" * 8128):
