@@ -10,8 +10,10 @@ also signs the next band, as its partner may be a little larger.
 Signatures only find candidates. Few of the pairs in a large group are compared:
 
 * sets that are equal are one node, whatever the number of copies;
-* in each of the first rounds, a node meets two members of its larger groups picked at random
-  outside its component, and true links join components. Groups of near copies become one;
+* signatures that the same nodes share are one group, as near copies have most of theirs in common;
+* in each of the first rounds, a node meets a random member of each of its larger groups. Of those
+  outside its component, the most similar one and another are compared, and true links join
+  components. Groups of near copies become one;
 * then all pairs that are left between components and share two signatures are compared.
 
 A 512-bit parity sketch of each set bounds the difference of a pair from below, so most pairs are
@@ -35,10 +37,10 @@ from pyspark.sql import functions as F
 from streamtally.llm.bit_filter import BitFilter
 from streamtally.llm.components import components
 from streamtally.llm.shingles import byte_groups, mixed, shingle_sets
-from streamtally.llm.tables import documents, free_process_objects, saved
+from streamtally.llm.tables import delete_saved, documents, free_process_objects, saved
 
 SKETCH = [f"s{i}" for i in range(8)]
-PIVOT_ROUNDS = 2
+PIVOT_ROUNDS = 3
 #: Groups of so many nodes take part in the first rounds.
 LARGE_GROUP = 10
 SHINGLE_WORDS, PERCENT = 4, 85
@@ -119,12 +121,27 @@ def profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.mapInArrow(profile, f"doc_id long, n_shingles long, node long, {sketch}, bins array<short>, signatures array<long>")
 
 
+def distinct_groups(members: DataFrame) -> DataFrame:
+    """``members`` (``node``, ``signature``) with one signature for each group of two nodes or more.
+
+    ``weight`` is the number of signatures that exactly these nodes share.
+    """
+    nodes = [F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"nodes{i}") for i in range(2)]
+    groups = members.groupBy("signature").agg(*nodes, F.count("*").alias("size")).where("size > 1")
+    groups = groups.groupBy("nodes0", "nodes1", "size").agg(F.min("signature").alias("signature"), F.count("*").alias("weight"))
+    return members.join(groups.select("signature", "weight"), "signature")
+
+
+def _difference() -> Column:
+    """In how many bits the sketches of the nodes ``x`` and ``y`` differ."""
+    return sum(F.bit_count(F.col(f"x.{s}").bitwiseXOR(F.col(f"y.{s}"))) for s in SKETCH)
+
+
 def _near(percent: int) -> Column:
     """Whether sizes and sketches of the nodes ``x`` and ``y`` leave a link possible."""
     both = F.col("x.n_shingles") + F.col("y.n_shingles")
-    differ = sum(F.bit_count(F.col(f"x.{s}").bitwiseXOR(F.col(f"y.{s}"))) for s in SKETCH)
     least, most = F.least("x.n_shingles", "y.n_shingles"), F.greatest("x.n_shingles", "y.n_shingles")
-    return (100 * least >= percent * most) & ((100 + percent) * differ <= (100 - percent) * both)
+    return (100 * least >= percent * most) & ((100 + percent) * _difference() <= (100 - percent) * both)
 
 
 def _true_links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -171,7 +188,9 @@ def near_duplicates(
     shared = signed.groupBy("signature").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     shared = saved(shared.select("signature"))
     # The filter spares the shuffle the signatures that one node alone has: nearly all of them.
-    members = saved(BitFilter.of(shared, "signature").possible(signed, "signature").distinct())
+    every = saved(BitFilter.of(shared, "signature").possible(signed, "signature").distinct())
+    members = saved(distinct_groups(every))
+    delete_saved(every)
     labels = nodes.select("node", F.col("node").alias("component"))
     for turn in range(PIVOT_ROUNDS + 1):
         placed = members.join(labels, "node") if turn else members.withColumn("component", F.col("node"))
@@ -193,14 +212,14 @@ def near_duplicates(
             pairs = (
                 met.join(info.alias("x"), "node").join(info.withColumnRenamed("node", "pivot").alias("y"), "pivot")
                 .where(_near(percent) & (F.col("x.component") != F.col("y.component")))
-                .groupBy("node").agg(F.min("pivot").alias("first"), F.max("pivot").alias("last"))
-                .select(F.col("node").alias("a"), F.explode(F.array_distinct(F.array("first", "last"))).alias("b"))
+                .groupBy("node").agg(F.min_by("pivot", _difference()).alias("nearest"), F.max("pivot").alias("other"))
+                .select(F.col("node").alias("a"), F.explode(F.array_distinct(F.array("nearest", "other"))).alias("b"))
             )
         else:
             full = saved(members.join(info, "node"))
             same = (F.col("x.signature") == F.col("y.signature")) & (F.col("x.component") < F.col("y.component"))
-            pairs = full.alias("x").join(full.alias("y"), same & _near(percent)).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-            pairs = pairs.groupBy("a", "b").count().where("count > 1")
+            pairs = full.alias("x").join(full.alias("y"), same & _near(percent)).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), "x.weight")
+            pairs = pairs.groupBy("a", "b").agg(F.sum("weight").alias("shared")).where("shared > 1")
         pairs = saved(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
         links = _true_links(pairs, nodes, docs, words, percent)
         ends = labels.withColumnRenamed("component", "end")

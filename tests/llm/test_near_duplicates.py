@@ -74,3 +74,10 @@ def test_many_short_texts_that_differ(spark):
     texts = [f"Chapter {i} of {i * 7}" for i in range(20_000)] + ["chapter 5 of 35"]
     rows = {r.doc_id: r.component_id for r in jaccard_join.near_duplicates(documents(spark, texts), 4, 85).collect()}
     assert rows == {**{i: i for i in range(20_000)}, 20_000: 5}
+
+
+def test_signatures_of_the_same_nodes_are_one_group(spark):
+    groups = {1: [10, 11], 2: [10, 11], 3: [10, 11, 12], 4: [12], 5: [11, 12], 6: [10, 11]}
+    members = spark.createDataFrame([(n, s) for s, nodes in groups.items() for n in nodes], "node long, signature long")
+    found = {tuple(r) for r in jaccard_join.distinct_groups(members).select("signature", "node", "weight").collect()}
+    assert found == {(1, 10, 3), (1, 11, 3), (3, 10, 1), (3, 11, 1), (3, 12, 1), (5, 11, 1), (5, 12, 1)}
