@@ -26,15 +26,17 @@ def _positions(value: Column, blocks: int) -> tuple[Column, Column, Column]:
     return F.pmod(h, F.lit(blocks)), F.shiftrightunsigned(h, 34).bitwiseAND(32767), F.shiftrightunsigned(h, 49)
 
 
-def _bit_is_set(bits: Column, position: Column) -> Column:
-    byte = F.conv(F.hex(F.substring(bits, (F.shiftright(position, 3) + 1).cast("int"), F.lit(1))), 16, 10)
-    mask = F.element_at(F.array(*[F.lit(1 << i) for i in range(8)]), (position.bitwiseAND(7) + 1).cast("int"))
-    return byte.cast("int").bitwiseAND(mask) > 0
+def _bit_is_set(words: Column, position: Column) -> Column:
+    # The bytes of a word are in reverse order, and its bits are not.
+    return F.getbit(F.get(words, F.shiftright(position, 6).cast("int")), position.bitwiseAND(63).bitwiseXOR(56).cast("int")) == 1
 
 
 @dataclass
 class BitFilter:
-    """``bitmaps`` holds at most ``MAX_BLOCKS`` rows (``block``, ``bits``) of 4 KB."""
+    """``bitmaps`` holds at most ``MAX_BLOCKS`` rows (``block``, ``words``) of 4 KB.
+
+    The bits are kept as 64-bit words: Spark copies a whole binary value to look at one of its bytes.
+    """
 
     bitmaps: DataFrame
     blocks: int
@@ -56,14 +58,16 @@ class BitFilter:
         bits = rows.select(block.alias("block"), F.explode(F.array(first, second)).alias("bit"))
         if least > 1:
             bits = bits.groupBy("block", "bit").agg(F.count("*").alias("hits")).where(F.col("hits") >= least)
-        return cls(saved(bits.groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bits"))), blocks)
+        maps = bits.groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bits"))
+        words = F.expr(f"transform(sequence(0, {BLOCK_BITS // 64 - 1}), i -> bigint(conv(hex(substring(bits, 8 * i + 1, 8)), 16, -10)))")
+        return cls(saved(maps.select("block", words.alias("words"))), blocks)
 
     def flagged(self, rows: DataFrame, column: str, flag: str) -> DataFrame:
         """``rows`` and the boolean ``flag``: false only where the filter lacks the value."""
         block, first, second = _positions(F.col(column), self.blocks)
-        found = F.coalesce(_bit_is_set(F.col("bits"), first) & _bit_is_set(F.col("bits"), second), F.lit(False))
+        found = F.coalesce(_bit_is_set(F.col("words"), first) & _bit_is_set(F.col("words"), second), F.lit(False))
         joined = rows.withColumn("block", block).join(F.broadcast(self.bitmaps), "block", "left")
-        return joined.withColumn(flag, found).drop("block", "bits")
+        return joined.withColumn(flag, found).drop("block", "words")
 
     def possible(self, rows: DataFrame, column: str) -> DataFrame:
         """The ``rows`` whose value may be in the filter."""

@@ -61,21 +61,48 @@ def smallest_ranks(ranks: np.ndarray, window: int) -> np.ndarray:
     return ranks
 
 
+def first_picks(text: bytes, length: int) -> np.ndarray:
+    """The picks of the text's segments, without those that repeat the one before."""
+    size = min(FIRST, length)
+    picks = smallest_ranks(text_ranks(text, size), length - size + 1)
+    return picks[np.flatnonzero(np.append(True, picks[1:] != picks[:-1])[: len(picks)])].view(np.int64)
+
+
 def segments(text: bytes, length: int) -> tuple[np.ndarray, ...]:
     """The text's positions in segments: start, number of positions, pick, and a hash of its strings."""
     size = min(FIRST, length)
     ranks = text_ranks(text, size)
-    picks, ranks = smallest_ranks(ranks, length - size + 1), longer_ranks(ranks, size, length)
-    if not len(ranks):
+    picks = smallest_ranks(ranks, length - size + 1)
+    if not len(picks):
         return np.empty(0, np.int32), np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
-    # A long run of one character has the same pick throughout; it is cut at every ``length`` positions.
     starts = np.flatnonzero(np.append(True, picks[1:] != picks[:-1]))
-    place = np.arange(len(picks)) - np.repeat(starts, np.diff(np.append(starts, len(picks))))
-    starts, place = np.flatnonzero(place % length == 0), place % length
     sizes = np.diff(np.append(starts, len(picks)))
-    factors = mixed(np.arange(length)) | np.uint64(1)
-    strings = mixed(np.add.reduceat(ranks * factors[place], starts) + sizes.astype(np.uint64))
-    return starts.astype(np.int32), sizes.astype(np.int32), picks[starts].view(np.int64), strings.view(np.int64)
+    if sizes.max() > length:
+        # A long run of one character has the same pick throughout; it is cut at every ``length`` positions.
+        place = np.arange(len(picks)) - np.repeat(starts, sizes)
+        starts = np.flatnonzero(place % length == 0)
+        sizes = np.diff(np.append(starts, len(picks)))
+    # The first and the last string of a segment cover all of its bytes.
+    strings = sizes.astype(np.uint64)
+    for n, offset in enumerate([*range(0, length - size, size), length - size]):
+        for end, at in enumerate((starts, starts + sizes - 1)):
+            strings = strings + mixed(ranks[at + offset] + np.uint64(2 * n + end))
+    return starts.astype(np.int32), sizes.astype(np.int32), picks[starts].view(np.int64), mixed(strings).view(np.int64)
+
+
+def _picked(texts: DataFrame, length: int) -> DataFrame:
+    """``(doc_id, pick)`` for all segments of all texts."""
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start = 0
+            for group in byte_groups(batch.column(1), 1_000_000):
+                found = [first_picks(text.as_buffer().to_pybytes(), length) for text in group]
+                ids = np.repeat(batch.column(0).slice(start, len(group)).to_numpy(), [len(picks) for picks in found])
+                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(np.concatenate(found))], ["doc_id", "pick"])
+                start += len(group)
+
+    return texts.select("doc_id", "text").mapInArrow(pick, "doc_id long, pick long")
 
 
 def _segmented(texts: DataFrame, length: int) -> DataFrame:
@@ -95,22 +122,38 @@ def _segmented(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _position_ranks(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """``(doc_id, segment, nth, pick, rank)`` for each position of the ``wanted`` segments."""
+    """``(doc_id, segment, nth, pick, ranks)`` for the ``wanted`` segments, cut where the pick changes.
+
+    ``ranks`` are those of the neighbouring positions from the segment's ``nth`` on.
+    """
     size = min(SECOND, length)
 
-    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rank(text: bytes, parts: pa.StructArray) -> list[np.ndarray]:
+        starts, sizes, names = (parts.field(i).to_numpy() for i in range(3))
+        first = np.cumsum(sizes) - sizes
+        nth = np.arange(sizes.sum()) - np.repeat(first, sizes)
+        ranks, at = text_ranks(text, size), np.repeat(starts, sizes) + nth
+        picks, ranks = smallest_ranks(ranks, length - size + 1)[at], longer_ranks(ranks, size, length)[at]
+        cuts = np.flatnonzero((nth == 0) | np.append(True, picks[1:] != picks[:-1]))
+        names = np.repeat(names, sizes)[cuts]
+        return [names, nth[cuts].astype(np.int32), picks[cuts].view(np.int64), np.diff(np.append(cuts, len(nth))), ranks.view(np.int64)]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text, parts in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
-                starts, sizes, names = (parts.values.field(i).to_numpy() for i in range(3))
-                nth = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-                ranks, at = text_ranks(text.as_buffer().to_pybytes(), size), np.repeat(starts, sizes) + nth
-                picks, ranks = smallest_ranks(ranks, length - size + 1)[at], longer_ranks(ranks, size, length)[at]
-                columns = [np.full(len(nth), doc_id), np.repeat(names, sizes), nth.astype(np.int32), picks.view(np.int64), ranks.view(np.int64)]
-                yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["doc_id", "segment", "nth", "pick", "rank"])
+            start = 0
+            for group in byte_groups(batch.column(1), 1_000_000):
+                parts = batch.column(2).slice(start, len(group))
+                found = [rank(text.as_buffer().to_pybytes(), part.values) for text, part in zip(group, parts)]
+                ids = np.repeat(batch.column(0).slice(start, len(group)).to_numpy(), [len(part[0]) for part in found])
+                names, nth, picks, sizes, ranks = (np.concatenate(column) for column in zip(*found))
+                ends = pa.array(np.cumsum(np.append(0, sizes)), pa.int32())
+                columns = [*map(pa.array, (ids, names, nth, picks)), pa.ListArray.from_arrays(ends, pa.array(ranks))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "segment", "nth", "pick", "ranks"])
+                start += len(group)
 
     parts = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("at", "size", "segment")).alias("parts"))
     rows = texts.join(parts, "doc_id").select("doc_id", "text", "parts")
-    return rows.mapInArrow(rank, "doc_id long, segment long, nth int, pick long, rank long")
+    return rows.mapInArrow(read, "doc_id long, segment long, nth int, pick long, ranks array<long>")
 
 
 def _shared(rows: DataFrame, column: str) -> DataFrame:
@@ -123,7 +166,7 @@ def repeated_positions(texts: DataFrame, length: int) -> DataFrame:
     """``(doc_id, starts)``: ``size`` positions from each ``at`` on start a string of an earlier document."""
     texts = saved(texts)
     every = _segmented(texts, length)
-    found = saved(BitFilter.of(_shared(every, "pick"), "pick").possible(every, "pick"))
+    found = saved(BitFilter.of(_shared(_picked(texts, length), "pick"), "pick").possible(every, "pick"))
     # Each different segment, where it stands first.
     kinds = saved(found.groupBy("segment", "pick", "size").agg(F.min(F.struct("doc_id", "at")).alias("place")))
     differ = kinds.groupBy("pick").agg(F.min("segment").alias("low"), F.max("segment").alias("high")).where("low < high")
@@ -132,6 +175,8 @@ def repeated_positions(texts: DataFrame, length: int) -> DataFrame:
     delete_saved(texts, wanted)
     # Most of these strings stand in one document alone; the filters spare them the shuffle.
     left = BitFilter.of(_shared(ranked, "pick"), "pick").possible(ranked, "pick")
+    left = left.select("doc_id", "segment", "nth", F.posexplode("ranks").alias("more", "rank"))
+    left = left.select("doc_id", "segment", (F.col("nth") + F.col("more")).alias("nth"), "rank")
     ranks = _shared(left, "rank")
     single = BitFilter.of(ranks, "rank").possible(left, "rank").join(ranks, "rank").where("first < doc_id").select("doc_id", "segment", "nth")
     single = found.join(single, ["doc_id", "segment"]).select("doc_id", (F.col("at") + F.col("nth")).alias("at"), F.lit(1).alias("size"))
@@ -155,13 +200,16 @@ def covered_runs(at: np.ndarray, sizes: np.ndarray, length: int) -> list[int]:
 def without_repeats(docs: DataFrame, length: int = LENGTH, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and the bytes ``kept``."""
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    groups = saved(docs.groupBy(F.unhex(F.sha2("text", 256)).alias("sha")).agg(F.min("doc_id").alias("first")))
-    placed = docs.withColumn("sha", F.unhex(F.sha2("text", 256))).join(groups, "sha")
+    named = docs.withColumn("sha", F.unhex(F.sha2("text", 256)))
+    groups = saved(named.groupBy("sha").agg(F.min("doc_id").alias("first")))
     one_each = groups.groupBy("first").agg(F.min("sha").alias("sha"))
-    texts = docs.withColumn("sha", F.unhex(F.sha2("text", 256))).join(one_each, "sha").where("doc_id = first").select("doc_id", "text")
+    texts = named.join(one_each, "sha").where("doc_id = first").select("doc_id", "text")
+    # Ids and positions meet first, so that whole texts are shuffled once.
+    placed = named.select("doc_id", "sha").distinct().join(groups, "sha").join(repeated_positions(texts, length), "doc_id", "left")
+    placed = saved(placed.where("first < doc_id or starts is not null"))
     every = F.array(F.struct(F.lit(0).alias("at"), (F.octet_length("text") - length + 1).alias("size")))
     whole = F.when((F.col("first") < F.col("doc_id")) & (F.octet_length("text") >= length), every)
-    found = placed.join(repeated_positions(texts, length), "doc_id", "left").select("doc_id", "text", F.coalesce(whole, "starts", F.slice(every, 1, 0)).alias("starts"))
+    found = named.join(placed, ["doc_id", "sha"], "left").select("doc_id", "text", F.coalesce(whole, "starts", F.slice(every, 1, 0)).alias("starts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -4,9 +4,11 @@ import hashlib
 import random
 import re
 
+import numpy as np
 from tests.llm.helpers import ODD_TEXTS, documents
 
 from streamtally.llm import jaccard_join, repeated_passages
+from streamtally.llm.bit_filter import BitFilter
 
 
 def edited_texts() -> list[str]:
@@ -81,3 +83,24 @@ def test_signatures_of_the_same_nodes_are_one_group(spark):
     members = spark.createDataFrame([(n, s) for s, nodes in groups.items() for n in nodes], "node long, signature long")
     found = {tuple(r) for r in jaccard_join.distinct_groups(members).select("signature", "node", "weight").collect()}
     assert found == {(1, 10, 3), (1, 11, 3), (3, 10, 1), (3, 11, 1), (3, 12, 1), (5, 11, 1), (5, 12, 1)}
+
+
+def test_segments_are_named_by_their_bytes():
+    draw = random.Random(8)
+    shared = bytes(draw.randrange(97, 101) for _ in range(400))
+    texts = [b"x" * 170 + shared, shared + b"y" * 60, shared[:200] + b"z" + shared[200:], b"short", b""]
+    names = {}
+    for text in texts:
+        starts, sizes, picks, strings = repeated_passages.segments(text, 50)
+        assert sizes.sum() == max(0, len(text) - 49) and (sizes <= 50).all()
+        assert set(picks) == set(repeated_passages.first_picks(text, 50))
+        for start, size, name in zip(starts, sizes, strings):
+            names.setdefault(text[start : start + size + 49], set()).add(int(name))
+    assert all(len(found) == 1 for found in names.values())
+    assert len(set.union(*names.values())) == len(names)
+
+
+def test_bit_filter_misses_no_value_and_few_others_pass(spark):
+    held = BitFilter.of(spark.range(0, 60_000, 3), "id").possible(spark.range(60_000), "id")
+    found = np.array([r.id for r in held.collect()])
+    assert (found % 3 == 0).sum() == 20_000 and len(found) < 22_000
