@@ -33,9 +33,10 @@ def test_rows_with_frequent_keys_are_not_shuffled(spark):
     assert "rightHint=(strategy=broadcast)" in frequent
 
 
-@pytest.mark.parametrize("frequent", [1, 100_000])
-def test_file_keywords_of_odd_lines(spark, scratch_dir, monkeypatch, frequent):
+@pytest.mark.parametrize("frequent, part_lines", [(1, 2), (100_000, 1_000)])
+def test_file_keywords_of_odd_lines(spark, scratch_dir, monkeypatch, frequent, part_lines):
     monkeypatch.setattr(totals, "FREQUENT", frequent)
+    monkeypatch.setattr(landed_files, "PART_LINES", part_lines)
     lines = [("/in/long", i, f"a_b{i % 3}_b{i % 5}") for i in range(40)]
     lines += [("/in/x", 1, "a_a__c_"), ("/in/x", 1, "a_a__c_"), ("/in/x", 1, "another text"), ("/in/x", None, "c"), ("/in/x", None, "c")]
     lines += [("/in/x", 2, None), ("/in/empty", 1, "___"), ("/in/null", 1, None), ("/in/_hidden", 1, "a"), (None, 1, "a")]
