@@ -19,6 +19,7 @@ from ..operators.counting import count_rows, explode_tokens
 from ..operators.ranking import top_k
 from ..operators.running import running_total
 from ..operators.sketches import approx_distinct, frequent_items
+from ..operators.totals import join_totals
 from ..operators.windows import expand_to_windows
 from ..session import computed_once
 from ..sources.tables import blocked_words, socket_lines
@@ -203,8 +204,8 @@ def word_collocations(spark: SparkSession, folder: str, min_score: float = 10.83
     lines = socket_lines(spark, folder).select(tokens.alias("tokens")).where(F.size("tokens") > 1)
     counts = computed_once(count_rows(lines.select(F.inline(pairs)), ["first", "second"]))
     total = counts.agg(F.coalesce(F.sum("cnt"), F.lit(0))).first()[0]
-    table = counts.join(counts.groupBy("first").agg(F.sum("cnt").alias("row")), "first")
-    table = table.join(counts.groupBy("second").agg(F.sum("cnt").alias("col")), "second")
+    rows, cols = (counts.groupBy(word).agg(F.sum("cnt").alias(name)) for word, name in (("first", "row"), ("second", "col")))
+    table = join_totals(counts, [rows, cols], total)
 
     def exact(number):
         return number.cast("decimal(19, 0)")

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 from tests.helpers import jvm_split, write_table
 
 from streamtally.operators import totals
-from streamtally.plans import landed_files
-from streamtally.sources.tables import LANDED_LINES_SCHEMA
+from streamtally.plans import landed_files, socket_feed
+from streamtally.sources.tables import LANDED_LINES_SCHEMA, SOCKET_LINES_SCHEMA
 
 
 @pytest.mark.parametrize("frequent", [1, 4, 1000])
@@ -51,3 +52,29 @@ def test_file_keywords_of_odd_lines(spark, scratch_dir, monkeypatch, frequent, p
         want |= {(path, i): (w, scores[w][0], pytest.approx(scores[w][1])) for i, w in enumerate(ranked, 1)}
     got = landed_files.file_keywords(spark, scratch_dir).collect()
     assert {(r.path, r.rank): (r.word, r.cnt, r.score) for r in got} == want and len(got) == len(want)
+
+
+@pytest.mark.parametrize("frequent", [1, 12, 100_000])
+def test_word_collocations_of_odd_lines(spark, scratch_dir, monkeypatch, frequent):
+    monkeypatch.setattr(totals, "FREQUENT", frequent)
+    values = ["new york"] * 9 + [f"the w{i} of the w{i + 1}" for i in range(40)] + [" a  b ", "", "   ", None, "alone", "new york x new"]
+    write_table(spark, scratch_dir, "socket_lines", [(i, None, None, None, v) for i, v in enumerate(values)], SOCKET_LINES_SCHEMA)
+    counts = Counter(pair for v in values if v is not None for pair in pairwise(jvm_split(v, " ")))
+    n, rows, cols = counts.total(), Counter(), Counter()
+    for (first, second), cnt in counts.items():
+        rows[first] += cnt
+        cols[second] += cnt
+    want = {}
+    for (first, second), cnt in counts.items():
+        r, c = rows[first], cols[second]
+        cells = [(cnt, r * c), (r - cnt, r * (n - c)), (c - cnt, (n - r) * c), (n - r - c + cnt, (n - r) * (n - c))]
+        score = 2 * sum(seen * math.log(seen * n / product) for seen, product in cells if seen)
+        if cnt * n > r * c and score >= 5:
+            want[first, second] = (cnt, pytest.approx(score))
+    got = socket_feed.word_collocations(spark, scratch_dir, min_score=5).collect()
+    assert {(r.first, r.second): (r.cnt, r.score) for r in got} == want and len(got) == len(want) > 2
+
+
+def test_word_collocations_shuffle_no_pairs_of_frequent_words(spark, sf0001):
+    plan = socket_feed.word_collocations(spark, sf0001)._jdf.queryExecution().optimizedPlan()
+    assert plan.children().head().toString().count("rightHint=(strategy=broadcast)") == 2
