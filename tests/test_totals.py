@@ -7,6 +7,7 @@ from collections import Counter
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 from tests.helpers import jvm_split, write_table
 
 from streamtally.operators import totals
@@ -34,6 +35,14 @@ def test_rows_with_frequent_keys_are_not_shuffled(spark):
     assert "rightHint=(strategy=broadcast)" in frequent
 
 
+def test_a_part_crowded_by_copies_is_spread(spark):
+    rows = [("/in/x", 0, i % 900, f"text {i}") for i in range(3000)] * 2 + [("/in/y", 0, i, "text") for i in range(900)]
+    lines = spark.createDataFrame(rows, "path string, part long, line_no int, value string")
+    found = landed_files.distinct_by_part(lines, lines.groupBy("path", "part").agg(F.count("*").alias("size"))).collect()
+    assert Counter((r.path, r.line_no, r.value) for r in found) == Counter({(path, n, text) for path, _, n, text in rows})
+    assert len({r.part for r in found if r.path == "/in/x"}) == 3000 and {r.part for r in found if r.path == "/in/y"} == {0}
+
+
 @pytest.mark.parametrize("frequent, part_lines", [(1, 2), (100_000, 1_000)])
 def test_file_keywords_of_odd_lines(spark, scratch_dir, monkeypatch, frequent, part_lines):
     monkeypatch.setattr(totals, "FREQUENT", frequent)
